@@ -1,0 +1,20 @@
+"""Broadcasting only what is proven small.
+
+A side is broadcast when a count shows it under a row bound; beyond the bound
+the same join runs as an ordinary shuffle join.  Callers count frames that are
+cheap to evaluate (aggregates over checkpointed or stored data).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Largest side, in rows, that is shipped whole to every task.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``limit`` rows, else ``df`` unchanged."""
+    rows = df.limit(limit + 1).count()
+    return F.broadcast(df) if rows <= limit else df
