@@ -101,26 +101,28 @@ class Warehouse:
         rows = ingest.dimension_snapshot(spec, self.raw_delivery(spec, file_date), self.data_source)
         tables.rewrite(self.spark, rows, self.path("processed", spec.name), self.staging)
 
-    def _fact_rows(self, spec: FeedSpec, file_date: str) -> tuple[DataFrame, DataFrame]:
-        rows = ingest.processed_rows(spec, self.raw_delivery(spec, file_date), self.data_source)
+    def _fact_rows(self, spec: FeedSpec, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+        rows = ingest.processed_rows(spec, raw, self.data_source)
         loadable, rejected = ingest.split_null_keys(spec, rows)
         return ingest.keep_lowest_id(spec, loadable.dropDuplicates()), rejected
 
-    def check_fact(self, spec: FeedSpec, file_date: str) -> None:
+    def check_fact(self, spec: FeedSpec, file_date: str, raw: DataFrame | None = None) -> None:
         """Raise when a delivery holds two different rows for one key."""
         if spec.reject_conflicts:
-            loadable, _ = self._fact_rows(spec, file_date)
+            loadable, _ = self._fact_rows(spec, raw if raw is not None else self.raw_delivery(spec, file_date))
             if ingest.conflicting_deliveries(spec, loadable).limit(1).count():
                 raise ingest.DeliveryRejected(f"{spec.name} delivery {file_date} holds different rows for one key")
 
-    def ingest_fact(self, spec: FeedSpec, file_date: str) -> None:
+    def ingest_fact(self, spec: FeedSpec, file_date: str, raw: DataFrame | None = None) -> None:
         """Upsert delivery ``file_date`` of a fact into its processed table.
 
+        ``raw`` gives the delivery's raw rows (default: read from the source).
         Rows with a NULL key part go to the quarantine table; a delivery with
         two different rows for one key raises and changes nothing.
         """
-        self.check_fact(spec, file_date)
-        loadable, rejected = self._fact_rows(spec, file_date)
+        raw = raw if raw is not None else self.raw_delivery(spec, file_date)
+        self.check_fact(spec, file_date, raw)
+        loadable, rejected = self._fact_rows(spec, raw)
         source = ingest.with_load_time(loadable).withColumn("race_bucket", race_bucket(F.col("race_id"), self.bucket_width))
         if spec.quarantine_null_keys:
             self._quarantine(spec, file_date, rejected)

@@ -29,8 +29,8 @@ def upsert_all(target: DataFrame, source: DataFrame, keys: Sequence[str], check:
     """Replace matched rows, insert new ones, keep the rest."""
     if check:
         assert_unique_keys(source, keys)
-    kept = target.join(source.select(*keys), list(keys), "left_anti")
-    return kept.unionByName(source.select(*target.columns), allowMissingColumns=False)
+    kept = target.join(source.select(*keys), list(keys), "left_anti").select(*target.columns)
+    return kept.unionByName(source.select(*target.columns))
 
 
 def upsert_null_safe(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -40,7 +40,7 @@ def upsert_null_safe(target: DataFrame, source: DataFrame, keys: Sequence[str])
     for k in keys:
         part = target[k].eqNullSafe(src_keys[f"_k_{k}"])
         cond = part if cond is None else cond & part
-    kept = target.join(src_keys, cond, "left_anti")
+    kept = target.join(src_keys, cond, "left_anti").select(*target.columns)
     return kept.unionByName(source.select(*target.columns))
 
 
@@ -66,9 +66,6 @@ def upsert_columns(
     tgt = target.withColumn("_in_tgt", F.lit(True))
     both = tgt.join(src, list(keys), "full_outer")
 
-    def from_source(expr: Column) -> Column:
-        return expr
-
     # Expressions are written against source names; expose them under those names.
     renamed = both
     for c in src_cols:
@@ -83,7 +80,7 @@ def upsert_columns(
         dtype = target.schema[c].dataType
         value = current
         if c in on_match:
-            value = F.when(matched, from_source(on_match[c]).cast(dtype)).otherwise(value)
+            value = F.when(matched, on_match[c].cast(dtype)).otherwise(value)
         insert_value = on_insert[c].cast(dtype) if c in on_insert else (F.col(c) if c in keys else F.lit(None).cast(dtype))
         value = F.when(inserted, insert_value).otherwise(value)
         out.append(value.alias(c))
@@ -110,3 +107,34 @@ def update_where(df: DataFrame, predicate: Column, assignments: Mapping[str, Col
 def delete_where(df: DataFrame, predicate: Column) -> DataFrame:
     """Remove rows where ``predicate`` is true; rows where it is NULL stay."""
     return df.filter(~F.coalesce(predicate, F.lit(False)))
+
+
+def merge_daily_extracts(
+    days: Sequence[tuple[str, DataFrame]],
+    keys: Sequence[str],
+    columns: Sequence[str],
+    created_col: str = "createdDate",
+    updated_col: str = "updatedDate",
+    target: DataFrame | None = None,
+) -> DataFrame:
+    """Merge daily extracts in order: a match sets ``columns`` and the update date,
+    a new key is inserted with the creation date and no update date.
+
+    Each day is ``(yyyy-MM-dd, rows)``; a day with two rows for one key raises.
+    """
+    state = target
+    for day, rows in days:
+        assert_unique_keys(rows, keys)
+        stamp = F.to_date(F.lit(day))
+        if state is None:
+            state = rows.select(*keys, *columns, stamp.alias(created_col), F.lit(None).cast("date").alias(updated_col))
+            continue
+        state = upsert_columns(
+            state,
+            rows.select(*keys, *columns),
+            keys,
+            on_match={**{c: F.col(c) for c in columns}, updated_col: stamp},
+            on_insert={**{c: F.col(c) for c in columns}, created_col: stamp},
+            check=False,
+        )
+    return state

@@ -16,6 +16,7 @@ from paddock import config
 from paddock.plans.presentation import RACE_RESULTS_COLUMNS
 from paddock.plans.replay import Replay
 from paddock.sinks import parquet_tables as tables
+from paddock.sinks.catalog import fresh_database as database
 
 #: Column list of race_results as a table declaration.
 RACE_RESULTS_DDL = (
@@ -28,14 +29,6 @@ RACE_RESULTS_DDL = (
 SEASON_SQL = "SELECT * FROM {race_results} WHERE race_year = :season"
 
 
-def database(spark: SparkSession, prefix: str = "paddock") -> str:
-    """Create a fresh database located under the checkpoint folder; returns its name."""
-    name = f"{prefix}_{uuid.uuid4().hex[:10]}"
-    location = config.work_dir(spark, name)
-    spark.sql(f"CREATE DATABASE {name} LOCATION '{location}'")
-    return name
-
-
 def create_table_as_select(spark: SparkSession, table: str, query: DataFrame) -> DataFrame:
     """Materialise ``query`` as a new Parquet catalog table; an existing name is an error."""
     if spark.catalog.tableExists(table):
