@@ -16,6 +16,7 @@ or a landing zone of dated folders (``landing_root``).
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,10 @@ class FeedMissing(LookupError):
     """A delivery exists but one of its feeds is absent."""
 
 
+class IngestionFailed(RuntimeError):
+    """One or more feeds of a delivery failed to load."""
+
+
 class Warehouse:
     def __init__(
         self,
@@ -55,6 +60,8 @@ class Warehouse:
         self.landing_root = landing_root
         self.data_source = data_source
         self.bucket_width = bucket_width
+        self._feed_tables: dict[str, DataFrame] = {}
+        self._arrived: dict[str, bool] = {}
 
     # locations -------------------------------------------------------------
 
@@ -77,9 +84,15 @@ class Warehouse:
 
     # deliveries ------------------------------------------------------------
 
+    def feed_table(self, spec: FeedSpec) -> DataFrame:
+        """The archived feed (every delivery); the plan is built once and reused."""
+        if spec.name not in self._feed_tables:
+            self._feed_tables[spec.name] = read_feed_table(self.spark, self.source_dir, spec)
+        return self._feed_tables[spec.name]
+
     def raw_delivery(self, spec: FeedSpec, file_date: str) -> DataFrame:
         if self.source_dir is not None:
-            return delivery(read_feed_table(self.spark, self.source_dir, spec), file_date)
+            return delivery(self.feed_table(spec), file_date)
         folder = os.path.join(self.landing_root, file_date, spec.file_name)
         if not tables.exists(self.spark, folder):
             raise FeedMissing(f"delivery {file_date} has no {spec.name} feed")
@@ -87,19 +100,25 @@ class Warehouse:
 
     def delivery_exists(self, file_date: str) -> bool:
         """Whether delivery ``file_date`` arrived: its folder, or any archived row of it."""
-        if self.landing_root is not None:
-            return tables.exists(self.spark, os.path.join(self.landing_root, file_date))
-        for spec in feeds.ALL_FEEDS:
-            if delivery(read_feed_table(self.spark, self.source_dir, spec).select("file_date"), file_date).limit(1).count():
-                return True
-        return False
+        if file_date not in self._arrived:
+            if self.landing_root is not None:
+                found = tables.exists(self.spark, os.path.join(self.landing_root, file_date))
+            else:
+                dates = [delivery(self.feed_table(spec).select("file_date"), file_date) for spec in feeds.ALL_FEEDS]
+                union = dates[0]
+                for frame in dates[1:]:
+                    union = union.unionByName(frame)
+                found = bool(union.limit(1).count())
+            self._arrived[file_date] = found
+        return self._arrived[file_date]
 
     # ingestion -------------------------------------------------------------
 
     def ingest_dimension(self, spec: FeedSpec, file_date: str) -> None:
         """Replace a processed dimension with delivery ``file_date``'s snapshot."""
         rows = ingest.dimension_snapshot(spec, self.raw_delivery(spec, file_date), self.data_source)
-        tables.rewrite(self.spark, rows, self.path("processed", spec.name), self.staging)
+        # The snapshot is computed from the delivery alone, so it is written straight over the table.
+        tables.write(rows, self.path("processed", spec.name))
 
     def _fact_rows(self, spec: FeedSpec, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         rows = ingest.processed_rows(spec, raw, self.data_source)
@@ -113,7 +132,7 @@ class Warehouse:
             if ingest.conflicting_deliveries(spec, loadable).limit(1).count():
                 raise ingest.DeliveryRejected(f"{spec.name} delivery {file_date} holds different rows for one key")
 
-    def ingest_fact(self, spec: FeedSpec, file_date: str, raw: DataFrame | None = None) -> None:
+    def ingest_fact(self, spec: FeedSpec, file_date: str, raw: DataFrame | None = None, checked: bool = False) -> None:
         """Upsert delivery ``file_date`` of a fact into its processed table.
 
         ``raw`` gives the delivery's raw rows (default: read from the source).
@@ -121,7 +140,8 @@ class Warehouse:
         two different rows for one key raises and changes nothing.
         """
         raw = raw if raw is not None else self.raw_delivery(spec, file_date)
-        self.check_fact(spec, file_date, raw)
+        if not checked:
+            self.check_fact(spec, file_date, raw)
         loadable, rejected = self._fact_rows(spec, raw)
         source = ingest.with_load_time(loadable).withColumn("race_bucket", race_bucket(F.col("race_id"), self.bucket_width))
         if spec.quarantine_null_keys:
@@ -136,26 +156,35 @@ class Warehouse:
         )
 
     def _quarantine(self, spec: FeedSpec, file_date: str, rejected: DataFrame) -> None:
-        path = self.path("quarantine", spec.name)
+        """Store the delivery's rows with a NULL key part, replacing its earlier ones."""
         rows = ingest.with_load_time(rejected, "quarantined_at")
-        if tables.exists(self.spark, path):
-            # A replay replaces the delivery's earlier quarantine rows.
-            rest = self.spark.read.parquet(path).filter(F.col("file_date") != file_date)
-            tables.rewrite(self.spark, rest.unionByName(rows.select(*rest.columns)), path, self.staging)
-        else:
-            tables.write(rows, path)
+        rows.write.mode("overwrite").partitionBy("file_date").option("partitionOverwriteMode", "dynamic").parquet(
+            self.path("quarantine", spec.name)
+        )
 
     def ingest_delivery(self, file_date: str) -> bool:
-        """Load all eight feeds of a delivery; False (nothing written) when it is missing."""
+        """Load all eight feeds of a delivery; False (nothing written) when it is missing.
+
+        The feeds load independently; a feed that fails leaves its table as it
+        was, the others still load, and the failure is raised afterwards.
+        """
         if not self.delivery_exists(file_date):
             return False
-        # Every feed is checked before any table changes.
-        for spec in feeds.FACTS:
-            self.check_fact(spec, file_date)
-        for spec in feeds.DIMENSIONS:
-            self.ingest_dimension(spec, file_date)
-        for spec in feeds.FACTS:
-            self.ingest_fact(spec, file_date)
+        def load(spec: FeedSpec) -> str | None:
+            try:
+                if spec.kind == "dimension":
+                    self.ingest_dimension(spec, file_date)
+                else:
+                    self.ingest_fact(spec, file_date)
+            except (ingest.DeliveryRejected, FeedMissing) as exc:
+                return f"{spec.name}: {exc}"
+            return None
+
+        # The eight loads are independent Spark jobs; they run side by side.
+        with ThreadPoolExecutor(max_workers=len(feeds.ALL_FEEDS)) as pool:
+            failures = [f for f in pool.map(load, feeds.ALL_FEEDS) if f]
+        if failures:
+            raise IngestionFailed(f"delivery {file_date}: " + "; ".join(failures))
         return True
 
     # presentation ------------------------------------------------------------
@@ -181,6 +210,7 @@ class Warehouse:
             lambda target, src: changes.upsert_all(target, src, presentation.RACE_RESULTS_KEY, check=False),
             self.staging,
             locate_keys=presentation.RACE_RESULTS_KEY,
+            may_empty=True,
         )
         return rows
 
@@ -239,20 +269,29 @@ class Warehouse:
         also = None
         if retract:
             also = dropped.select(race_bucket(F.col("race_id"), self.bucket_width).alias("race_bucket"))
-        tables.merge_partitions(self.spark, path, source, "race_bucket", merge, self.staging, also_touch=also)
+        tables.merge_partitions(self.spark, path, source, "race_bucket", merge, self.staging, also_touch=also, may_empty=retract)
 
     def transform_delivery(self, file_date: str, retract: bool = False) -> bool:
         """Refresh the four presentation tables for a delivery; False when it is missing."""
         if not self.delivery_exists(file_date):
             return False
         self.transform_race_results(file_date)
-        self.transform_standings("driver_standings", presentation.DRIVER_GROUP, file_date)
-        self.transform_standings("constructor_standings", presentation.TEAM_GROUP, file_date)
-        self.transform_scored(file_date, retract)
+        # Both standings read race_results; scoring reads only processed tables.  They run side by side.
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            jobs = [
+                pool.submit(self.transform_standings, "driver_standings", presentation.DRIVER_GROUP, file_date),
+                pool.submit(self.transform_standings, "constructor_standings", presentation.TEAM_GROUP, file_date),
+                pool.submit(self.transform_scored, file_date, retract),
+            ]
+            for job in jobs:
+                job.result()
         return True
 
     def process_batch(self, file_date: str) -> bool:
-        """Ingest all eight feeds of a delivery, then refresh the presentation tables."""
+        """Ingest all eight feeds of a delivery, then refresh the presentation tables.
+
+        A failed ingestion raises before any presentation table changes.
+        """
         if not self.ingest_delivery(file_date):
             return False
         return self.transform_delivery(file_date)
@@ -260,7 +299,9 @@ class Warehouse:
     # reports -------------------------------------------------------------------
 
     def counts(self, zone_tables: list[tuple[str, str]]) -> DataFrame:
-        rows = [(table, self.row_count(zone, table)) for zone, table in zone_tables]
+        with ThreadPoolExecutor(max_workers=len(zone_tables)) as pool:
+            numbers = list(pool.map(lambda zt: self.row_count(*zt), zone_tables))
+        rows = [(table, n) for (_, table), n in zip(zone_tables, numbers)]
         return self.spark.createDataFrame(rows, "table_name string, row_count bigint")
 
     def processed_counts(self) -> DataFrame:

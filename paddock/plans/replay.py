@@ -49,20 +49,20 @@ class Replay:
     def dimension_rows(self, feed: str) -> DataFrame:
         """Every included delivery's snapshot of a dimension, tagged by ``file_date``."""
         spec = feeds.BY_NAME[feed]
-        return ingest.dimension_history(spec, up_to(self.raw(feed), self.through), self.data_source)
+        return ingest.dimension_history(spec, up_to(self.raw(feed), self._through), self.data_source)
 
     def fact(self, feed: str) -> DataFrame:
         """The processed fact table after the included deliveries."""
-        return ingest.replay_fact(feeds.BY_NAME[feed], self.raw(feed), self.through, self.data_source)
+        return ingest.replay_fact(feeds.BY_NAME[feed], self.raw(feed), self._through, self.data_source)
 
     def fact_rows(self, feed: str) -> DataFrame:
         """Every included delivery's loadable rows of a fact, before merging."""
         spec = feeds.BY_NAME[feed]
-        rows = ingest.processed_rows(spec, up_to(self.raw(feed), self.through), self.data_source)
+        rows = ingest.processed_rows(spec, up_to(self.raw(feed), self._through), self.data_source)
         return ingest.prepare_delivery_rows(spec, rows.repartition("race_id"))
 
     def quarantine(self, feed: str) -> DataFrame:
-        return ingest.quarantined_rows(feeds.BY_NAME[feed], self.raw(feed), self.through, self.data_source)
+        return ingest.quarantined_rows(feeds.BY_NAME[feed], self.raw(feed), self._through, self.data_source)
 
     # presentation zone ----------------------------------------------------
 

@@ -93,15 +93,18 @@ def merge_partitions(
     staging_root: str,
     locate_keys: list[str] | None = None,
     also_touch: DataFrame | None = None,
+    may_empty: bool = False,
 ) -> None:
     """Merge ``source`` into the partitions it touches with ``merge(target_slice, source)``.
 
     Creates the table from ``source`` when absent.  With ``locate_keys``, the
     partitions already holding those keys are rewritten too (for tables whose
     partition column is not part of the key); ``also_touch`` adds partition
-values that the merge may change without a source row.  Only touched partitions are
-    rewritten; if the merge empties one, the table is rewritten whole so that
-    the emptied partition disappears with the overwrite.
+    values that the merge may change without a source row; ``may_empty`` says
+    the merge can remove rows (an upsert never empties a partition).  Only
+    touched partitions are rewritten; if the merge empties one, the table is
+    rewritten whole so that the emptied partition disappears with the
+    overwrite.
     """
     if not exists(spark, path):
         write(source, path, [partition_col])
@@ -122,7 +125,7 @@ values that the merge may change without a source row.  Only touched partitions
     staged = spark.read.schema(next_rows.schema).parquet(stage)
     staged = staged.select(*[c for c in staged.columns if c != partition_col], partition_col)
     emptied = target_slice.select(partition_col).distinct().join(staged.select(partition_col).distinct(), partition_col, "left_anti")
-    if emptied.limit(1).count() == 0:
+    if not may_empty or emptied.limit(1).count() == 0:
         staged.write.mode("overwrite").partitionBy(partition_col).option("partitionOverwriteMode", "dynamic").parquet(path)
     else:
         untouched = target.join(touched, partition_col, "left_anti").select(*staged.columns)
