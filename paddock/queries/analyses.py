@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paddock.plans import analysis
 from paddock.plans.replay import Replay
+from paddock.queries import replay_sql
 
 
 def dominant_drivers(spark: SparkSession, source_dir: str, first_year: int = 2001, last_year: int = 2010, min_races: int = 50) -> DataFrame:
@@ -80,3 +81,54 @@ def results_for_seasons(spark: SparkSession, source_dir: str, seasons: tuple[int
     """Race results of the listed seasons."""
     rows = analysis.seasons_filter(Replay(spark, source_dir).race_results(), list(seasons))
     return rows.select("race_id", "driver_id", "race_year", "driver_name", "points", "position")
+
+
+# Reference SQL (DuckDB, over views named after the raw feeds) for the reports above.
+
+def _dominance_sql(name: str, min_races: int, where: str = "TRUE") -> str:
+    return f"""
+    SELECT {name}, count(*) AS total_races, CAST(sum(calculated_points) AS BIGINT) AS total_points,
+           sum(calculated_points) / count(*) AS avg_points
+    FROM calculated WHERE {where} GROUP BY {name} HAVING count(*) >= {min_races}"""
+
+
+def _trend_sql(name: str, rank_col: str, k: int, min_races: int) -> str:
+    return f"""
+    , ranked AS (SELECT *, rank() OVER (ORDER BY avg_points DESC) AS {rank_col} FROM ({_dominance_sql(name, min_races)}))
+    , chosen AS (SELECT {name} FROM ranked WHERE {rank_col} <= {k})
+    SELECT race_year, {name}, count(*) AS total_races, CAST(sum(calculated_points) AS BIGINT) AS total_points,
+           sum(calculated_points) / count(*) AS avg_points
+    FROM calculated c WHERE EXISTS (SELECT 1 FROM chosen h WHERE h.{name} IS NOT DISTINCT FROM c.{name})
+    GROUP BY race_year, {name}
+    ORDER BY race_year, avg_points DESC"""
+
+
+DOMINANT_DRIVERS_SQL = "WITH " + replay_sql.SCORED + _dominance_sql("driver_name", 50, "race_year BETWEEN 2001 AND 2010") + " ORDER BY avg_points DESC"
+DOMINANT_TEAMS_SQL = "WITH " + replay_sql.SCORED + _dominance_sql("team_name", 100) + " ORDER BY avg_points DESC"
+RANKED_DRIVERS_SQL = (
+    "WITH " + replay_sql.SCORED
+    + f" SELECT *, CAST(rank() OVER (ORDER BY avg_points DESC) AS INTEGER) AS driver_rank FROM ({_dominance_sql('driver_name', 50)})"
+)
+RANKED_TEAMS_SQL = (
+    "WITH " + replay_sql.SCORED
+    + f" SELECT *, CAST(rank() OVER (ORDER BY avg_points DESC) AS INTEGER) AS team_rank FROM ({_dominance_sql('team_name', 100)})"
+)
+TOP_DRIVER_TREND_SQL = "WITH " + replay_sql.SCORED + _trend_sql("driver_name", "driver_rank", 10, 50)
+TOP_TEAM_TREND_SQL = "WITH " + replay_sql.SCORED + _trend_sql("team_name", "team_rank", 5, 100)
+DRIVER_POINTS_BY_YEAR_SQL = "WITH " + replay_sql.RACE_RESULTS + """
+    SELECT race_year, driver_name, sum(points) AS total_points, count(DISTINCT race_name) AS number_of_races,
+           CAST(rank() OVER (PARTITION BY race_year ORDER BY sum(points) DESC) AS INTEGER) AS rank
+    FROM race_results WHERE race_year IN (2019, 2020) GROUP BY race_year, driver_name"""
+RACE_TOTALS_SQL = "WITH " + replay_sql.RACE_RESULTS + """
+    SELECT count(*) AS row_count, count(race_name) AS race_name_count, count(DISTINCT race_name) AS distinct_race_names,
+           sum(points) AS total_points
+    FROM race_results WHERE race_year = 2020"""
+SEASON_LEADERS_SQL = "WITH " + replay_sql.DRIVER_STANDINGS + """
+    SELECT race_year, driver_name, driver_nationality, total_points, wins FROM standings WHERE rank = 1"""
+TEAM_SEASON_LEADERS_SQL = "WITH " + replay_sql.CONSTRUCTOR_STANDINGS + """
+    SELECT race_year, team, total_points, wins FROM standings WHERE rank = 1"""
+RESULTS_IN_YEAR_RANGES_SQL = "WITH " + replay_sql.RACE_RESULTS + """
+    SELECT race_id, driver_id, race_year, driver_name, points, position FROM race_results
+    WHERE race_year BETWEEN 1990 AND 1995 OR race_year BETWEEN 2011 AND 2015"""
+RESULTS_FOR_SEASONS_SQL = "WITH " + replay_sql.RACE_RESULTS + """
+    SELECT race_id, driver_id, race_year, driver_name, points, position FROM race_results WHERE race_year IN (2019, 2020)"""

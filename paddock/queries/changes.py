@@ -16,6 +16,7 @@ from paddock.jobs.warehouse import Warehouse
 from paddock.operators import changes
 from paddock.plans import presentation
 from paddock.plans.replay import Replay
+from paddock.queries import replay_sql
 from paddock.sinks import parquet_tables as tables
 
 DRIVER_COLUMNS = ["driver_id", "driver_ref", "number", "code", "name", "dob", "nationality", "file_date"]
@@ -75,3 +76,21 @@ def partition_overwrite(spark: SparkSession, source_dir: str, file_date: str = "
     else:
         tables.write(incoming, path, ["race_year"])
     return spark.read.parquet(path).select(*presentation.RACE_RESULTS_COLUMNS)
+
+
+# Reference SQL (DuckDB, over views named after the raw feeds).
+INSERT_MISSING_SQL = "WITH " + replay_sql.DELIVERY_ROWS + """,
+first_delivery AS (SELECT min(file_date) AS file_date FROM drivers),
+target AS (SELECT driver_id, driver_ref, number, code, name, dob, nationality, file_date FROM drivers_rows
+           WHERE file_date = (SELECT file_date FROM first_delivery)),
+source AS (SELECT driver_id, driver_ref, number, code, name, dob, nationality, file_date FROM drivers_rows
+           WHERE file_date = (SELECT file_date FROM last_delivery))
+SELECT * FROM target UNION ALL SELECT * FROM source WHERE driver_id NOT IN (SELECT driver_id FROM target)"""
+
+UPDATE_WHERE_SQL = "WITH " + replay_sql.DELIVERY_ROWS + "," + replay_sql.RESULTS + """
+SELECT result_id, race_id, driver_id, position,
+       CASE WHEN position <= 10 THEN CAST(11 - position AS DOUBLE) ELSE points END AS points
+FROM results_final"""
+
+DELETE_WHERE_SQL = "WITH " + replay_sql.DELIVERY_ROWS + "," + replay_sql.RESULTS + """
+SELECT result_id, race_id, driver_id, position, points FROM results_final WHERE NOT coalesce(position > 10, FALSE)"""

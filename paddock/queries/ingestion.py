@@ -18,6 +18,7 @@ from paddock.jobs import backfill as bf
 from paddock.jobs.rebuild import rebuild_from_batches as rebuild_job
 from paddock.jobs.warehouse import Warehouse
 from paddock.plans.replay import Replay
+from paddock.queries import replay_sql
 from paddock.sources.feeds import delivery, delivery_dates, read_feed_table
 
 
@@ -150,3 +151,41 @@ def load_raw_tables(spark: SparkSession, source_dir: str, file_date: str | None
     return out
 
 
+
+
+# Reference SQL (DuckDB, over views named after the raw feeds): row counts after every delivery.
+def _count(table_name: str, with_items: str, relation: str, where: str = "TRUE") -> str:
+    return (
+        f"SELECT '{table_name}' AS table_name, "
+        f"CAST((WITH {with_items} SELECT count(*) FROM {relation} WHERE {where}) AS BIGINT) AS row_count"
+    )
+
+
+_LAST = "file_date = (SELECT file_date FROM last_delivery)"
+_PROCESSED_COUNTS = [
+    _count("circuits", replay_sql.DELIVERY_ROWS, "circuits_rows", _LAST),
+    _count("races", replay_sql.DELIVERY_ROWS, "races_rows", _LAST),
+    _count("constructors", replay_sql.DELIVERY_ROWS, "constructors_rows", _LAST),
+    _count("drivers", replay_sql.DELIVERY_ROWS, "drivers_rows", _LAST),
+    _count("results", replay_sql.DELIVERY_ROWS + "," + replay_sql.RESULTS, "results_final"),
+    _count("pit_stops", replay_sql.PIT_STOPS, "pit_stops_final"),
+    _count("lap_times", replay_sql.LAP_TIMES, "lap_times_final"),
+    _count("qualifying", replay_sql.QUALIFYING, "qualifying_final"),
+]
+_PRESENTATION_COUNTS = [
+    _count("race_results", replay_sql.RACE_RESULTS, "race_results"),
+    _count("driver_standings", replay_sql.DRIVER_STANDINGS, "standings"),
+    _count("constructor_standings", replay_sql.CONSTRUCTOR_STANDINGS, "standings"),
+    _count("calculated_race_results", replay_sql.SCORED, "calculated"),
+]
+INGEST_DELIVERY_SQL = "\nUNION ALL\n".join(_PROCESSED_COUNTS)
+TRANSFORM_DELIVERY_SQL = "\nUNION ALL\n".join(_PRESENTATION_COUNTS)
+PROCESS_BATCH_SQL = "\nUNION ALL\n".join(_PROCESSED_COUNTS + _PRESENTATION_COUNTS)
+REBUILD_FROM_BATCHES_SQL = PROCESS_BATCH_SQL
+LOAD_RAW_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{feed}' AS table_name, count(*) AS row_count FROM {feed} "
+    "WHERE file_date = (SELECT max(file_date) FROM (SELECT file_date FROM circuits UNION ALL SELECT file_date FROM races "
+    "UNION ALL SELECT file_date FROM constructors UNION ALL SELECT file_date FROM drivers UNION ALL SELECT file_date FROM results "
+    "UNION ALL SELECT file_date FROM pit_stops UNION ALL SELECT file_date FROM lap_times UNION ALL SELECT file_date FROM qualifying))"
+    for feed in ("circuits", "races", "constructors", "drivers", "results", "pit_stops", "lap_times", "qualifying")
+)
