@@ -25,8 +25,8 @@ def backfill_processed(warehouse: Warehouse, replay: Replay, feed_names: tuple[s
         if spec.kind == "dimension":
             tables.write(replay.dimension(name), path)
             continue
-        rows = replay.fact(name).withColumn("race_bucket", race_bucket(F.col("race_id"), warehouse.bucket_width))
-        tables.write(rows, path, ["race_bucket"])
+        # Already partitioned by bucket: written split by bucket with no further shuffle.
+        tables.write(replay.fact(name, warehouse.bucket_width), path, ["race_bucket"], clustered=True)
         if spec.quarantine_null_keys:
             tables.write(replay.quarantine(name), warehouse.path("quarantine", name))
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.feeds import DEFAULT_DATA_SOURCE, FeedSpec
-from paddock.functions.columns import combine_date_time, concat_name, load_time
+from paddock.functions.columns import combine_date_time, concat_name, load_time, race_bucket
 from paddock.sources.feeds import up_to
 
 
@@ -60,12 +60,17 @@ def split_null_keys(spec: FeedSpec, rows: DataFrame) -> tuple[DataFrame, DataFra
     return rows.filter(~bad), rows.filter(bad)
 
 
-def keep_lowest_id(spec: FeedSpec, rows: DataFrame) -> DataFrame:
-    """Among rows of one delivery sharing ``lowest_id_per``, keep the lowest id."""
+def keep_lowest_id(spec: FeedSpec, rows: DataFrame, cluster: tuple[str, ...] = ()) -> DataFrame:
+    """Among rows of one delivery sharing ``lowest_id_per``, keep the lowest id.
+
+    ``cluster`` names columns determined by the key (such as a storage bucket)
+    that the rows are already partitioned by; windows include them so that
+    they need no further shuffle.
+    """
     if not spec.lowest_id_per:
         return rows
     id_col = spec.merge_key[0]
-    w = Window.partitionBy(*spec.lowest_id_per, "file_date")
+    w = Window.partitionBy(*cluster, *spec.lowest_id_per, "file_date")
     return rows.withColumn("_lowest", F.min(id_col).over(w)).filter(F.col(id_col) == F.col("_lowest")).drop("_lowest")
 
 
@@ -80,24 +85,43 @@ def conflicting_deliveries(spec: FeedSpec, rows: DataFrame) -> DataFrame:
     )
 
 
-def prepare_delivery_rows(spec: FeedSpec, rows: DataFrame) -> DataFrame:
+def prepare_delivery_rows(spec: FeedSpec, rows: DataFrame, cluster: tuple[str, ...] = ()) -> DataFrame:
     """Per-delivery load rules for a fact, applied to one or many deliveries at once.
 
     Returns the loadable rows of deliveries that are not rejected.
     """
     loadable, _ = split_null_keys(spec, rows)
     loadable = loadable.dropDuplicates()
-    loadable = keep_lowest_id(spec, loadable)
+    loadable = keep_lowest_id(spec, loadable, cluster)
     if spec.reject_conflicts:
-        # At most one row per delivery date: its size is bounded by the number of deliveries.
-        rejected = F.broadcast(conflicting_deliveries(spec, loadable))
-        loadable = loadable.join(rejected, "file_date", "left_anti").select(*rows.columns)
+        loadable = without_rejected_deliveries(spec, loadable, rows.columns, cluster)
     return loadable
 
 
-def latest_per_key(rows: DataFrame, key: list[str] | tuple[str, ...], order: str = "file_date") -> DataFrame:
+def without_rejected_deliveries(spec: FeedSpec, rows: DataFrame, columns: list[str], cluster: tuple[str, ...] = ()) -> DataFrame:
+    """Drop every row of a delivery that holds two different rows for one key,
+    and keep, per key, the row of the newest delivery left.
+
+    The conflict count and the version number are windows over the key that
+    share one sort by (key, delivery); with rows already partitioned by race
+    they add no shuffle.  The rejected dates are derived from the same
+    partitioned rows (Spark reuses that shuffle) and are at most one row per
+    delivery, so they are broadcast.  Versions are numbered before the
+    rejection so that the rejection stays above the shuffle.
+    """
+    key = [*cluster, *spec.merge_key]
+    flagged = rows.withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy(*key, "file_date"))).withColumn(
+        "_version", F.dense_rank().over(Window.partitionBy(*key).orderBy("file_date"))
+    )
+    rejected = F.broadcast(flagged.filter(F.col("_copies") > 1).select("file_date").distinct())
+    kept = flagged.join(rejected, "file_date", "left_anti")
+    newest = F.max("_version").over(Window.partitionBy(*key))
+    return kept.withColumn("_newest", newest).filter(F.col("_version") == F.col("_newest")).select(*columns)
+
+
+def latest_per_key(rows: DataFrame, key: list[str] | tuple[str, ...], order: str = "file_date", cluster: tuple[str, ...] = ()) -> DataFrame:
     """The row with the greatest ``order`` value per key (last writer wins)."""
-    w = Window.partitionBy(*key).orderBy(F.col(order).desc())
+    w = Window.partitionBy(*cluster, *key).orderBy(F.col(order).desc())
     return rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
@@ -106,13 +130,25 @@ def replay_fact(
     raw_all: DataFrame,
     through: str | None = None,
     data_source: str = DEFAULT_DATA_SOURCE,
+    bucket_width: int | None = None,
 ) -> DataFrame:
-    """The processed fact table after loading every delivery up to ``through`` in date order."""
+    """The processed fact table after loading every delivery up to ``through`` in date order.
+
+    With ``bucket_width``, rows carry their storage bucket ``race_bucket`` and
+    are range-partitioned by race, so each task holds a run of neighbouring
+    races and writes few bucket folders with no further shuffle; otherwise
+    they are hash-partitioned by race.
+    """
     rows = processed_rows(spec, up_to(raw_all, through), data_source)
     # Every merge key holds race_id: one shuffle by race serves all steps below.
-    rows = rows.repartition("race_id")
+    if bucket_width is None:
+        rows = rows.repartition("race_id")
+    else:
+        rows = rows.withColumn("race_bucket", race_bucket(F.col("race_id"), bucket_width)).repartitionByRange("race_id")
     rows = prepare_delivery_rows(spec, rows)
-    rows = latest_per_key(rows, spec.merge_key)
+    if not spec.reject_conflicts:
+        # (Rejection already keeps only the newest row per key.)
+        rows = latest_per_key(rows, spec.merge_key)
     return with_load_time(rows)
 
 

@@ -51,9 +51,9 @@ class Replay:
         spec = feeds.BY_NAME[feed]
         return ingest.dimension_history(spec, up_to(self.raw(feed), self._through), self.data_source)
 
-    def fact(self, feed: str) -> DataFrame:
-        """The processed fact table after the included deliveries."""
-        return ingest.replay_fact(feeds.BY_NAME[feed], self.raw(feed), self._through, self.data_source)
+    def fact(self, feed: str, bucket_width: int | None = None) -> DataFrame:
+        """The processed fact table after the included deliveries (with ``race_bucket`` if a width is given)."""
+        return ingest.replay_fact(feeds.BY_NAME[feed], self.raw(feed), self._through, self.data_source, bucket_width)
 
     def fact_rows(self, feed: str) -> DataFrame:
         """Every included delivery's loadable rows of a fact, before merging."""

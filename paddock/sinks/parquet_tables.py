@@ -48,13 +48,18 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(hpath)]
 
 
-def write(df: DataFrame, path: str, partition_by: Iterable[str] = (), mode: str = "overwrite") -> None:
-    writer = df.write.mode(mode)
+def write(df: DataFrame, path: str, partition_by: Iterable[str] = (), mode: str = "overwrite", clustered: bool = False) -> None:
+    """Write Parquet, split into folders by ``partition_by``.
+
+    Rows are first clustered by the partition columns so that each task writes
+    few files; ``clustered`` says the rows are already partitioned that way.
+    """
     parts = list(partition_by)
-    if parts:
-        # Cluster rows by partition value so each task writes few files.
+    if parts and not clustered:
         df = df.repartition(*parts)
-        writer = df.write.mode(mode).partitionBy(*parts)
+    writer = df.write.mode(mode)
+    if parts:
+        writer = writer.partitionBy(*parts)
     writer.parquet(path)
 
 

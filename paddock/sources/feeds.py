@@ -44,8 +44,12 @@ def delivery(rows: DataFrame, file_date: str) -> DataFrame:
 
 
 def up_to(rows: DataFrame, file_date: str | None) -> DataFrame:
-    """Rows of every delivery up to and including ``file_date`` (all if None)."""
-    return rows if file_date is None else rows.filter(F.col("file_date") <= F.lit(file_date))
+    """Rows of every delivery up to and including ``file_date`` (every delivery if None).
+
+    A row without a delivery date belongs to no delivery and is never loaded.
+    """
+    delivered = F.col("file_date").isNotNull()
+    return rows.filter(delivered if file_date is None else delivered & (F.col("file_date") <= F.lit(file_date)))
 
 
 def delivery_dates(spark: SparkSession, source_dir: str, feeds: tuple[FeedSpec, ...]) -> list[str]:
