@@ -32,6 +32,17 @@ class FeedSpec:
     lowest_id_per: tuple[str, ...] = ()  # keep the lowest first-key value per these processed columns
     extra: dict[str, str] = field(default_factory=dict)
 
+    @property
+    def shuffle_key(self) -> tuple[str, ...]:
+        """Columns every load rule of the fact groups by: one partitioning serves them all.
+
+        The merge key for most facts; for results, whose lowest-id rule groups by
+        race and driver while the merge key is result and race, the race alone.
+        """
+        if self.lowest_id_per:
+            return tuple(c for c in self.merge_key if c in self.lowest_id_per)
+        return self.merge_key
+
     @property
     def raw_columns(self) -> list[str]:
         return [part.strip().split(" ")[0] for part in _split_ddl(self.raw_ddl)]

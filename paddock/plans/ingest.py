@@ -6,9 +6,9 @@ different rows for one key rejected, lowest result id per race and driver).
 
 Loading deliveries one after another into a keyed table leaves, for every
 key, the row of the latest delivery that carried it.  ``replay_fact`` computes
-that end state for any run of deliveries in one pass: one shuffle by race
-serves the repeat removal, the per-delivery rules and the latest-row choice,
-because every merge key contains the race id.
+that end state for any run of deliveries in one pass: exact repeats are
+removed with a map-side combine, then one partitioning by the merge key (by
+race for results) serves the per-delivery rules and the latest-row choice.
 """
 
 from __future__ import annotations
@@ -88,10 +88,10 @@ def conflicting_deliveries(spec: FeedSpec, rows: DataFrame) -> DataFrame:
 def prepare_delivery_rows(spec: FeedSpec, rows: DataFrame, cluster: tuple[str, ...] = ()) -> DataFrame:
     """Per-delivery load rules for a fact, applied to one or many deliveries at once.
 
-    Returns the loadable rows of deliveries that are not rejected.
+    ``rows`` are free of exact repeats.  Returns the loadable rows of
+    deliveries that are not rejected.
     """
     loadable, _ = split_null_keys(spec, rows)
-    loadable = loadable.dropDuplicates()
     loadable = keep_lowest_id(spec, loadable, cluster)
     if spec.reject_conflicts:
         loadable = without_rejected_deliveries(spec, loadable, rows.columns, cluster)
@@ -140,11 +140,16 @@ def replay_fact(
     they are hash-partitioned by race.
     """
     rows = processed_rows(spec, up_to(raw_all, through), data_source)
-    # Every merge key holds race_id: one shuffle by race serves all steps below.
+    # Exact repeats go first, with Spark's map-side combine, so a line repeated
+    # many times never piles up in one task.  Then one partitioning by the
+    # columns every later rule groups by serves them all.
+    rows = rows.dropDuplicates()
+    key = list(spec.shuffle_key)
     if bucket_width is None:
-        rows = rows.repartition("race_id")
+        rows = rows.repartition(*key)
     else:
-        rows = rows.withColumn("race_bucket", race_bucket(F.col("race_id"), bucket_width)).repartitionByRange("race_id")
+        # Ranges of the key keep neighbouring races together, so each task writes few bucket folders.
+        rows = rows.withColumn("race_bucket", race_bucket(F.col("race_id"), bucket_width)).repartitionByRange(*key)
     rows = prepare_delivery_rows(spec, rows)
     if not spec.reject_conflicts:
         # (Rejection already keeps only the newest row per key.)

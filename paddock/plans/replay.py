@@ -59,7 +59,7 @@ class Replay:
         """Every included delivery's loadable rows of a fact, before merging."""
         spec = feeds.BY_NAME[feed]
         rows = ingest.processed_rows(spec, up_to(self.raw(feed), self._through), self.data_source)
-        return ingest.prepare_delivery_rows(spec, rows.repartition("race_id"))
+        return ingest.prepare_delivery_rows(spec, rows.dropDuplicates().repartition(*spec.shuffle_key))
 
     def quarantine(self, feed: str) -> DataFrame:
         return ingest.quarantined_rows(feeds.BY_NAME[feed], self.raw(feed), self._through, self.data_source)
