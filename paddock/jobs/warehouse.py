@@ -290,11 +290,14 @@ class Warehouse:
     def process_batch(self, file_date: str) -> bool:
         """Ingest all eight feeds of a delivery, then refresh the presentation tables.
 
-        A failed ingestion raises before any presentation table changes.
+        A failed ingestion raises before any presentation table changes.  One
+        writer at a time: a second run on the same warehouse fails while the
+        first holds the lock.
         """
-        if not self.ingest_delivery(file_date):
-            return False
-        return self.transform_delivery(file_date)
+        with tables.exclusive(self.spark, os.path.join(self.root, "_writer.lock")):
+            if not self.ingest_delivery(file_date):
+                return False
+            return self.transform_delivery(file_date)
 
     # reports -------------------------------------------------------------------
 

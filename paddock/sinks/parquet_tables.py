@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,28 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(hpath, True).close()
 
 
+class WriterBusy(RuntimeError):
+    """Another writer holds the lock."""
+
+
+@contextmanager
+def exclusive(spark: SparkSession, lock_path: str):
+    """Hold a lock file while writing: creating it fails if another writer holds it.
+
+    The lock is created and removed by this process in the same run.
+    """
+    fs, hpath = _fs(spark, lock_path)
+    try:
+        stream = fs.create(hpath, False)
+    except Exception as exc:
+        raise WriterBusy(f"another writer holds {lock_path}") from exc
+    stream.close()
+    try:
+        yield
+    finally:
+        fs.delete(hpath, False)
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
