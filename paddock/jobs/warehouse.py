@@ -98,6 +98,10 @@ class Warehouse:
             raise FeedMissing(f"delivery {file_date} has no {spec.name} feed")
         return read_landing(self.spark, self.landing_root, file_date, spec)
 
+    def known_deliveries(self, dates: list[str]) -> None:
+        """Record deliveries already known to exist (listed from the archive), skipping their check."""
+        self._arrived.update({d: True for d in dates})
+
     def delivery_exists(self, file_date: str) -> bool:
         """Whether delivery ``file_date`` arrived: its folder, or any archived row of it."""
         if file_date not in self._arrived:

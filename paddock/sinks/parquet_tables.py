@@ -1,10 +1,11 @@
 """Parquet tables addressed by path: full and partial rewrites, staged.
 
-Plain Parquet has no atomic multi-file commit.  A rewrite that reads the
-table it replaces is first written to a staging folder and only then copied
-over the table, so a failure leaves the old files in place.  Partial rewrites
-replace only the partitions present in the new rows (dynamic overwrite).
-One writer per table is assumed.
+Plain Parquet has no atomic multi-file commit.  A full rewrite of a table
+that the same plan reads is first written to a staging folder and only then
+copied over the table, so a failure leaves the old files in place.  Partial
+rewrites replace only the partitions present in the new rows (dynamic
+overwrite, staged by Spark's commit protocol).  One writer per table is
+assumed.
 """
 
 from __future__ import annotations
@@ -129,10 +130,13 @@ def merge_partitions(
     partitions already holding those keys are rewritten too (for tables whose
     partition column is not part of the key); ``also_touch`` adds partition
     values that the merge may change without a source row; ``may_empty`` says
-    the merge can remove rows (an upsert never empties a partition).  Only
-    touched partitions are rewritten; if the merge empties one, the table is
-    rewritten whole so that the emptied partition disappears with the
-    overwrite.
+    the merge can remove rows (an upsert never empties a partition).
+
+    Only touched partitions are rewritten, with dynamic partition overwrite:
+    Spark writes them to its own staging folder and swaps them in when the job
+    commits, so reading the same partitions in the plan is safe.  If the merge
+    empties a partition, the table is rewritten whole (staged) so that the
+    emptied partition disappears.
     """
     if not exists(spark, path):
         write(source, path, [partition_col])
@@ -148,14 +152,17 @@ def merge_partitions(
     touched = F.broadcast(touched.distinct())
     target_slice = target.join(touched, partition_col, "left_semi")
     next_rows = merge(target_slice.select(*source.columns), source)
-    stage = os.path.join(staging_root, f"stage-{uuid.uuid4().hex[:12]}")
-    write(next_rows, stage, [partition_col])
-    staged = spark.read.schema(next_rows.schema).parquet(stage)
-    staged = staged.select(*[c for c in staged.columns if c != partition_col], partition_col)
-    emptied = target_slice.select(partition_col).distinct().join(staged.select(partition_col).distinct(), partition_col, "left_anti")
-    if not may_empty or emptied.limit(1).count() == 0:
-        staged.write.mode("overwrite").partitionBy(partition_col).option("partitionOverwriteMode", "dynamic").parquet(path)
-    else:
-        untouched = target.join(touched, partition_col, "left_anti").select(*staged.columns)
-        rewrite(spark, untouched.unionByName(staged), path, staging_root, [partition_col])
-    remove_own(spark, stage)
+    next_rows = next_rows.select(*[c for c in next_rows.columns if c != partition_col], partition_col)
+    if may_empty:
+        emptied = target_slice.select(partition_col).distinct().join(next_rows.select(partition_col).distinct(), partition_col, "left_anti")
+        if emptied.limit(1).count():
+            untouched = target.join(touched, partition_col, "left_anti").select(*next_rows.columns)
+            rewrite(spark, untouched.unionByName(next_rows), path, staging_root, [partition_col])
+            return
+    (
+        next_rows.repartition(partition_col)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(path)
+    )
