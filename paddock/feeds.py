@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-#: Text written to ``data_source`` when the caller gives none.
+#: Label of the upstream data provider, written to ``data_source`` when the caller gives none.
 DEFAULT_DATA_SOURCE = "Ergast API"
 
 #: Rows per stored race bucket: facts are stored split by ``race_id div`` this.

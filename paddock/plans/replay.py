@@ -24,9 +24,13 @@ class Replay:
         self.source_dir = source_dir
         self.data_source = data_source
         self._through = through
+        self._raw: dict[str, DataFrame] = {}
 
     def raw(self, feed: str) -> DataFrame:
-        return read_feed_table(self.spark, self.source_dir, feeds.BY_NAME[feed])
+        """All deliveries of a feed; the scan is set up once per replay."""
+        if feed not in self._raw:
+            self._raw[feed] = read_feed_table(self.spark, self.source_dir, feeds.BY_NAME[feed])
+        return self._raw[feed]
 
     @cached_property
     def dates(self) -> list[str]:

@@ -83,7 +83,7 @@ def results_for_seasons(spark: SparkSession, source_dir: str, seasons: tuple[int
     return rows.select("race_id", "driver_id", "race_year", "driver_name", "points", "position")
 
 
-# Reference SQL (DuckDB, over views named after the raw feeds) for the reports above.
+# Expected-result SQL (DuckDB, over views named after the raw feeds) for the reports above.
 
 def _dominance_sql(name: str, min_races: int, where: str = "TRUE") -> str:
     return f"""

@@ -78,7 +78,7 @@ def partition_overwrite(spark: SparkSession, source_dir: str, file_date: str = "
     return spark.read.parquet(path).select(*presentation.RACE_RESULTS_COLUMNS)
 
 
-# Reference SQL (DuckDB, over views named after the raw feeds).
+# Expected-result SQL (DuckDB, over views named after the raw feeds).
 INSERT_MISSING_SQL = "WITH " + replay_sql.DELIVERY_ROWS + """,
 first_delivery AS (SELECT min(file_date) AS file_date FROM drivers),
 target AS (SELECT driver_id, driver_ref, number, code, name, dob, nationality, file_date FROM drivers_rows

@@ -153,7 +153,7 @@ def load_raw_tables(spark: SparkSession, source_dir: str, file_date: str | None
 
 
 
-# Reference SQL (DuckDB, over views named after the raw feeds): row counts after every delivery.
+# Expected-result SQL (DuckDB, over views named after the raw feeds): row counts after every delivery.
 def _count(table_name: str, with_items: str, relation: str, where: str = "TRUE") -> str:
     return (
         f"SELECT '{table_name}' AS table_name, "
