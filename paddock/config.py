@@ -41,9 +41,11 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the settings results depend on (UTC clock, dynamic overwrite)."""
+    """Pin the settings results depend on (UTC clock, dynamic overwrite) and make sure
+    a checkpoint folder is known."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    checkpoint_root(spark)
     return spark
 
 

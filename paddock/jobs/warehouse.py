@@ -218,10 +218,22 @@ class Warehouse:
         )
         return rows
 
-    def transform_standings(self, table: str, group: list[str], file_date: str) -> None:
-        """Recompute the seasons delivery ``file_date`` touched and merge them."""
+    def touched_seasons(self, file_date: str) -> list[int]:
+        """Seasons of the race_results rows delivery ``file_date`` wrote (a short list of years)."""
+        rows = self.read("presentation", "race_results").filter((F.col("file_date") == file_date) & F.col("race_year").isNotNull())
+        return sorted(r.race_year for r in rows.select("race_year").distinct().collect())
+
+    def transform_standings(self, table: str, group: list[str], file_date: str, seasons: list[int] | None = None) -> None:
+        """Recompute the seasons delivery ``file_date`` touched and merge them.
+
+        ``seasons`` (the touched seasons, if already known) prunes the read of
+        race_results to those season partitions.
+        """
         race_results = self.read("presentation", "race_results")
-        affected = presentation.affected_rows(race_results, file_date)
+        if seasons is None:
+            affected = presentation.affected_rows(race_results, file_date)
+        else:
+            affected = race_results.filter(F.col("race_year").isin(seasons)) if seasons else race_results.limit(0)
         fresh = presentation.standings_of(affected, group).withColumn("wins", F.col("wins").cast("long"))
         tables.merge_partitions(
             self.spark,
@@ -280,11 +292,12 @@ class Warehouse:
         if not self.delivery_exists(file_date):
             return False
         self.transform_race_results(file_date)
+        seasons = self.touched_seasons(file_date)
         # Both standings read race_results; scoring reads only processed tables.  They run side by side.
         with ThreadPoolExecutor(max_workers=3) as pool:
             jobs = [
-                pool.submit(self.transform_standings, "driver_standings", presentation.DRIVER_GROUP, file_date),
-                pool.submit(self.transform_standings, "constructor_standings", presentation.TEAM_GROUP, file_date),
+                pool.submit(self.transform_standings, "driver_standings", presentation.DRIVER_GROUP, file_date, seasons),
+                pool.submit(self.transform_standings, "constructor_standings", presentation.TEAM_GROUP, file_date, seasons),
                 pool.submit(self.transform_scored, file_date, retract),
             ]
             for job in jobs:
