@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from paddock import feeds
 from paddock.functions.columns import race_bucket
-from paddock.jobs.warehouse import Warehouse
+from paddock.jobs.warehouse import RACE_SEASONS, Warehouse
 from paddock.plans.replay import Replay
 from paddock.sinks import parquet_tables as tables
 
@@ -33,6 +33,8 @@ def backfill_processed(warehouse: Warehouse, replay: Replay, feed_names: tuple[s
 
 def backfill_presentation(warehouse: Warehouse, replay: Replay) -> None:
     tables.write(replay.race_results(), warehouse.path("presentation", "race_results"), ["race_year"])
+    seasons = warehouse.read("presentation", "race_results").select("race_id", "race_year").distinct()
+    tables.write(seasons, warehouse.path("presentation", RACE_SEASONS))
     tables.write(replay.driver_standings(), warehouse.path("presentation", "driver_standings"), ["race_year"])
     tables.write(replay.constructor_standings(), warehouse.path("presentation", "constructor_standings"), ["race_year"])
     scored = replay.calculated_race_results().withColumn("race_bucket", race_bucket(F.col("race_id"), warehouse.bucket_width))

@@ -30,6 +30,10 @@ from paddock.sinks import parquet_tables as tables
 from paddock.sources.feeds import delivery, read_feed_table, read_landing
 
 
+#: Index beside race_results: the (race, season) pairs its rows live in.
+RACE_SEASONS = "race_results_seasons"
+
+
 class DeliveryMissing(LookupError):
     """The dated delivery does not exist."""
 
@@ -198,7 +202,13 @@ class Warehouse:
         return ingest.keep_lowest_id(feeds.RESULTS, results)
 
     def transform_race_results(self, file_date: str) -> DataFrame:
-        """Merge delivery ``file_date``'s joined results into race_results; returns them."""
+        """Merge delivery ``file_date``'s joined results into race_results; returns them.
+
+        race_results is split by season, which is not part of its key, so the
+        seasons already holding the incoming races are rewritten too.  They
+        come from a small index of (race, season) pairs kept beside the table
+        (one row per race and season, never the result rows themselves).
+        """
         rows = presentation.race_result_rows(
             self._processed_delivery_results(file_date),
             self.read("processed", "races"),
@@ -206,6 +216,12 @@ class Warehouse:
             self.read("processed", "drivers"),
             self.read("processed", "constructors"),
         )
+        index_path = self.path("presentation", RACE_SEASONS)
+        indexed = tables.exists(self.spark, index_path)
+        holding = None
+        if indexed:
+            index = self.spark.read.parquet(index_path)
+            holding = index.join(rows.select("race_id").distinct(), "race_id", "left_semi").select("race_year")
         tables.merge_partitions(
             self.spark,
             self.path("presentation", "race_results"),
@@ -213,11 +229,27 @@ class Warehouse:
             "race_year",
             lambda target, src: changes.upsert_all(target, src, presentation.RACE_RESULTS_KEY, check=False),
             self.staging,
-            locate_keys=presentation.RACE_RESULTS_KEY,
+            locate_keys=None if indexed else presentation.RACE_RESULTS_KEY,
+            also_touch=holding,
             may_empty=True,
         )
+        self._index_seasons(rows)
         return rows
 
+    def _index_seasons(self, rows: DataFrame) -> None:
+        """Add the (race, season) pairs of new race_results rows to the index.
+
+        Pairs are only added, so the index may name a season a race has left;
+        that season is then rewritten unchanged, which is harmless.
+        """
+        index_path = self.path("presentation", RACE_SEASONS)
+        fresh = rows.select("race_id", "race_year").distinct()
+        if tables.exists(self.spark, index_path):
+            fresh = self.spark.read.parquet(index_path).unionByName(fresh).distinct()
+            tables.rewrite(self.spark, fresh, index_path, self.staging)
+        else:
+            tables.write(fresh, index_path)
+
     def touched_seasons(self, file_date: str) -> list[int]:
         """Seasons of the race_results rows delivery ``file_date`` wrote (a short list of years)."""
         rows = self.read("presentation", "race_results").filter((F.col("file_date") == file_date) & F.col("race_year").isNotNull())
