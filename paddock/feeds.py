@@ -8,7 +8,7 @@ their merge key.  Every spec here is data, read by one generic ingest job.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 #: Label of the upstream data provider, written to ``data_source`` when the caller gives none.
 DEFAULT_DATA_SOURCE = "Ergast API"
@@ -30,7 +30,6 @@ class FeedSpec:
     quarantine_null_keys: bool = False
     reject_conflicts: bool = False
     lowest_id_per: tuple[str, ...] = ()  # keep the lowest first-key value per these processed columns
-    extra: dict[str, str] = field(default_factory=dict)
 
     @property
     def shuffle_key(self) -> tuple[str, ...]:

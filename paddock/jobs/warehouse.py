@@ -20,6 +20,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark import StorageLevel
 
 from paddock import config, feeds
 from paddock.feeds import DEFAULT_DATA_SOURCE, RACE_BUCKET_WIDTH, FeedSpec
@@ -34,10 +35,6 @@ from paddock.sources.feeds import delivery, read_feed_table, read_landing
 RACE_SEASONS = "race_results_seasons"
 
 
-class DeliveryMissing(LookupError):
-    """The dated delivery does not exist."""
-
-
 class FeedMissing(LookupError):
     """A delivery exists but one of its feeds is absent."""
 
@@ -133,35 +130,34 @@ class Warehouse:
         loadable, rejected = ingest.split_null_keys(spec, rows)
         return ingest.keep_lowest_id(spec, loadable.dropDuplicates()), rejected
 
-    def check_fact(self, spec: FeedSpec, file_date: str, raw: DataFrame | None = None) -> None:
-        """Raise when a delivery holds two different rows for one key."""
-        if spec.reject_conflicts:
-            loadable, _ = self._fact_rows(spec, raw if raw is not None else self.raw_delivery(spec, file_date))
-            if ingest.conflicting_deliveries(spec, loadable).limit(1).count():
-                raise ingest.DeliveryRejected(f"{spec.name} delivery {file_date} holds different rows for one key")
-
-    def ingest_fact(self, spec: FeedSpec, file_date: str, raw: DataFrame | None = None, checked: bool = False) -> None:
+    def ingest_fact(self, spec: FeedSpec, file_date: str, raw: DataFrame | None = None) -> None:
         """Upsert delivery ``file_date`` of a fact into its processed table.
 
         ``raw`` gives the delivery's raw rows (default: read from the source).
         Rows with a NULL key part go to the quarantine table; a delivery with
-        two different rows for one key raises and changes nothing.
+        two different rows for one key raises and changes nothing.  The
+        delivery's loadable rows are kept for the check and the merge, so the
+        delivery is read once.
         """
         raw = raw if raw is not None else self.raw_delivery(spec, file_date)
-        if not checked:
-            self.check_fact(spec, file_date, raw)
         loadable, rejected = self._fact_rows(spec, raw)
-        source = ingest.with_load_time(loadable).withColumn("race_bucket", race_bucket(F.col("race_id"), self.bucket_width))
-        if spec.quarantine_null_keys:
-            self._quarantine(spec, file_date, rejected)
-        tables.merge_partitions(
-            self.spark,
-            self.path("processed", spec.name),
-            source,
-            "race_bucket",
-            lambda target, src: changes.upsert_all(target, src, spec.merge_key, check=False),
-            self.staging,
-        )
+        loadable = loadable.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if spec.reject_conflicts and ingest.conflicting_deliveries(spec, loadable).limit(1).count():
+                raise ingest.DeliveryRejected(f"{spec.name} delivery {file_date} holds different rows for one key")
+            source = ingest.with_load_time(loadable).withColumn("race_bucket", race_bucket(F.col("race_id"), self.bucket_width))
+            if spec.quarantine_null_keys:
+                self._quarantine(spec, file_date, rejected)
+            tables.merge_partitions(
+                self.spark,
+                self.path("processed", spec.name),
+                source,
+                "race_bucket",
+                lambda target, src: changes.upsert_all(target, src, spec.merge_key, check=False),
+                self.staging,
+            )
+        finally:
+            loadable.unpersist()
 
     def _quarantine(self, spec: FeedSpec, file_date: str, rejected: DataFrame) -> None:
         """Store the delivery's rows with a NULL key part, replacing its earlier ones."""
