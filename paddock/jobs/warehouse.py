@@ -77,7 +77,7 @@ class Warehouse:
         return tables.exists(self.spark, self.path(zone, table))
 
     def read(self, zone: str, table: str) -> DataFrame:
-        df = self.spark.read.parquet(self.path(zone, table))
+        df = tables.read(self.spark, self.path(zone, table))
         return df.drop("race_bucket")
 
     def row_count(self, zone: str, table: str) -> int:
@@ -216,7 +216,7 @@ class Warehouse:
         indexed = tables.exists(self.spark, index_path)
         holding = None
         if indexed:
-            index = self.spark.read.parquet(index_path)
+            index = tables.read(self.spark, index_path)
             holding = index.join(rows.select("race_id").distinct(), "race_id", "left_semi").select("race_year")
         tables.merge_partitions(
             self.spark,
@@ -241,7 +241,7 @@ class Warehouse:
         index_path = self.path("presentation", RACE_SEASONS)
         fresh = rows.select("race_id", "race_year").distinct()
         if tables.exists(self.spark, index_path):
-            fresh = self.spark.read.parquet(index_path).unionByName(fresh).distinct()
+            fresh = tables.read(self.spark, index_path).unionByName(fresh).distinct()
             tables.rewrite(self.spark, fresh, index_path, self.staging)
         else:
             tables.write(fresh, index_path)

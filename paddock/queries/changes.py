@@ -41,7 +41,7 @@ def update_where(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored results rescored ``11 - position`` for top-ten finishes, rewritten in place."""
     wh = _stored_results(spark, source_dir, "update-where")
     path = wh.path("processed", "results")
-    current = spark.read.parquet(path)
+    current = tables.read(spark, path)
     top_ten = F.col("position") <= 10
     updated = changes.update_where(current, top_ten, {"points": (F.lit(11) - F.col("position")).cast("double")})
     tables.rewrite(spark, updated, path, wh.staging, ["race_bucket"])
@@ -52,7 +52,7 @@ def delete_where(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored results without finishes below tenth; partitions left empty disappear."""
     wh = _stored_results(spark, source_dir, "delete-where")
     path = wh.path("processed", "results")
-    current = spark.read.parquet(path)
+    current = tables.read(spark, path)
     kept = changes.delete_where(current, F.col("position") > 10)
     # A full overwrite of the stored files: partitions with no rows left are not written again.
     tables.rewrite(spark, kept, path, wh.staging, ["race_bucket"])
@@ -75,7 +75,7 @@ def partition_overwrite(spark: SparkSession, source_dir: str, file_date: str = "
         tables.rewrite(spark, incoming, path, staging, ["race_year"], partial=True)
     else:
         tables.write(incoming, path, ["race_year"])
-    return spark.read.parquet(path).select(*presentation.RACE_RESULTS_COLUMNS)
+    return tables.read(spark, path).select(*presentation.RACE_RESULTS_COLUMNS)
 
 
 # Expected-result SQL (DuckDB, over views named after the raw feeds).

@@ -85,7 +85,7 @@ def external_table(spark: SparkSession, source_dir: str, season: int = 2020, loc
     table = f"{db}.race_results_{season}"
     register_external(spark, table, location)
     spark.sql(f"DROP TABLE {table}")
-    return spark.read.parquet(location)
+    return tables.read(spark, location)
 
 
 def session_views(spark: SparkSession, source_dir: str, season: int = 2020) -> DataFrame:

@@ -10,6 +10,7 @@ assumed.
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 from collections.abc import Iterable
@@ -17,6 +18,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def _fs(spark: SparkSession, path: str):
@@ -72,11 +74,16 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(hpath)]
 
 
+SCHEMA_FILE = "_schema.json"
+
+
 def write(df: DataFrame, path: str, partition_by: Iterable[str] = (), mode: str = "overwrite", clustered: bool = False) -> None:
     """Write Parquet, split into folders by ``partition_by``.
 
     Rows are first clustered by the partition columns so that each task writes
     few files; ``clustered`` says the rows are already partitioned that way.
+    The table's schema is kept beside the data (``_schema.json``, which
+    readers skip), so a table that holds no rows yet still reads back typed.
     """
     parts = list(partition_by)
     if parts and not clustered:
@@ -85,10 +92,38 @@ def write(df: DataFrame, path: str, partition_by: Iterable[str] = (), mode: str
     if parts:
         writer = writer.partitionBy(*parts)
     writer.parquet(path)
+    ordered = [f for f in df.schema.fields if f.name not in parts] + [df.schema[c] for c in parts]
+    _put_text(df.sparkSession, os.path.join(path, SCHEMA_FILE), StructType(ordered).json())
+
+
+def _put_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, hpath = _fs(spark, path)
+    out = fs.create(hpath, True)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+
+
+def _get_text(spark: SparkSession, path: str) -> str | None:
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return None
+    stream = fs.open(hpath)
+    reader = spark.sparkContext._jvm.java.io.BufferedReader(spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+    lines = []
+    line = reader.readLine()
+    while line is not None:
+        lines.append(line)
+        line = reader.readLine()
+    reader.close()
+    return "\n".join(lines)
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """A stored table, typed by its kept schema when there is one."""
+    text = _get_text(spark, os.path.join(path, SCHEMA_FILE))
+    if text is None:
+        return spark.read.parquet(path)
+    return spark.read.schema(StructType.fromJson(json.loads(text))).parquet(path)
 
 
 def rewrite(
@@ -103,13 +138,14 @@ def rewrite(
     parts = list(partition_by)
     stage = os.path.join(staging_root, f"stage-{uuid.uuid4().hex[:12]}")
     write(next_rows, stage, parts)
-    staged = spark.read.schema(next_rows.schema).parquet(stage)
+    staged = read(spark, stage)
     if parts:
         staged = staged.select(*[c for c in staged.columns if c not in parts], *parts)
     writer = staged.write.mode("overwrite")
     if parts:
         writer = writer.partitionBy(*parts).option("partitionOverwriteMode", "dynamic" if partial else "static")
     writer.parquet(path)
+    _put_text(spark, os.path.join(path, SCHEMA_FILE), staged.schema.json())
     remove_own(spark, stage)
 
 
@@ -141,7 +177,7 @@ def merge_partitions(
     if not exists(spark, path):
         write(source, path, [partition_col])
         return
-    target = spark.read.parquet(path)
+    target = read(spark, path)
     touched = source.select(partition_col)
     if locate_keys:
         holding = target.join(source.select(*locate_keys), locate_keys, "left_semi").select(partition_col)

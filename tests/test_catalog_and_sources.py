@@ -115,3 +115,14 @@ def test_streamed_results_equal_batch_load_across_restarts(spark, tiny):
     # Draining again with nothing new changes nothing.
     again = stream_upsert(spark, landing, "results", root=target).drop("ingestion_date")
     assert again.exceptAll(batch).count() == 0 and again.count() == batch.count()
+
+
+def test_streamed_lap_times_skip_conflicting_deliveries(spark, odd):
+    root = tempfile.mkdtemp(prefix="paddock-stream-odd-")
+    landing = os.path.join(root, "landing")
+    rows = read_feed_table(spark, odd, feeds.LAP_TIMES)
+    for date in delivery_dates(spark, odd, (feeds.LAP_TIMES,)):
+        rows.filter(F.col("file_date") == date).repartition(2).write.mode("append").parquet(landing)
+    streamed = stream_upsert(spark, landing, "lap_times", root=os.path.join(root, "target"), max_files_per_trigger=3).drop("ingestion_date")
+    batch = Replay(spark, odd).fact("lap_times").drop("ingestion_date").select(*streamed.columns)
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
