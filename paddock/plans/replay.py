@@ -3,7 +3,8 @@
 ``Replay`` reads the archived feeds (one Parquet dataset per feed, every
 delivery tagged with ``file_date``) and builds the processed and presentation
 tables that loading the deliveries one by one, in date order, would leave.
-It writes nothing; the stored, per-delivery jobs live in ``paddock.jobs``.
+It writes no tables (only Spark checkpoints under the checkpoint folder); the
+stored, per-delivery jobs live in ``paddock.jobs``.
 """
 
 from __future__ import annotations

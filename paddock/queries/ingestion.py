@@ -17,6 +17,7 @@ from paddock.feeds import DEFAULT_DATA_SOURCE
 from paddock.jobs import backfill as bf
 from paddock.jobs.rebuild import rebuild_from_batches as rebuild_job
 from paddock.jobs.warehouse import Warehouse
+from paddock.plans import ingest
 from paddock.plans.replay import Replay
 from paddock.queries import replay_sql
 from paddock.sources.feeds import delivery, delivery_dates, read_feed_table
@@ -37,9 +38,13 @@ def _before(dates: list[str], file_date: str) -> str | None:
 
 def _ingest_dimension(spark: SparkSession, source_dir: str, feed: str, file_date: str | None, data_source: str) -> DataFrame:
     wh = _warehouse(spark, source_dir, f"ingest-{feed}", data_source)
+    spec = feeds.BY_NAME[feed]
     date = file_date or _dates(spark, source_dir)[-1]
     if wh.delivery_exists(date):
-        wh.ingest_dimension(feeds.BY_NAME[feed], date)
+        wh.ingest_dimension(spec, date)
+    if not wh.exists("processed", feed):
+        # Nothing delivered yet: the table is empty, with its columns.
+        return ingest.dimension_snapshot(spec, wh.raw_delivery(spec, date).limit(0), data_source)
     return wh.read("processed", feed)
 
 
