@@ -171,4 +171,4 @@ def standings_replay(rows: DataFrame, group: list[str]) -> DataFrame:
 def affected_rows(race_results: DataFrame, file_date: str) -> DataFrame:
     """All rows of the seasons that delivery ``file_date`` touched, from every delivery."""
     seasons = race_results.filter((F.col("file_date") == file_date) & F.col("race_year").isNotNull()).select("race_year").distinct()
-    return race_results.join(seasons, "race_year", "left_semi")
+    return race_results.join(seasons, "race_year", "left_semi").select(*race_results.columns)
