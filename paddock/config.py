@@ -26,12 +26,17 @@ SESSION_SETTINGS = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "paddock") -> SparkSession:
-    """A session with the settings the jobs expect (for local runs and tests)."""
+    """A session with the settings the jobs expect (for local runs and tests).
+
+    The catalog's default warehouse goes to a private folder rather than the
+    working directory; a cluster configures its own.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="paddock-warehouse-"))
     )
     for key, value in SESSION_SETTINGS.items():
         builder = builder.config(key, value)
