@@ -165,10 +165,14 @@ def quarantined_rows(spec: FeedSpec, raw_all: DataFrame, through: str | None = N
 
 
 def dimension_snapshot(spec: FeedSpec, raw_delivery: DataFrame, data_source: str = DEFAULT_DATA_SOURCE) -> DataFrame:
-    """A dimension delivery as the processed table: exact repeats once."""
-    return with_load_time(processed_rows(spec, raw_delivery.dropDuplicates(), data_source))
+    """A dimension delivery as the processed table: repeated rows once.
+
+    Repeats are removed after the projection, so dropped columns (such as
+    long urls) are never read.
+    """
+    return with_load_time(processed_rows(spec, raw_delivery, data_source).dropDuplicates())
 
 
 def dimension_history(spec: FeedSpec, raw_all: DataFrame, data_source: str = DEFAULT_DATA_SOURCE) -> DataFrame:
     """Every delivery's processed snapshot, told apart by ``file_date``."""
-    return processed_rows(spec, raw_all.dropDuplicates(), data_source)
+    return processed_rows(spec, raw_all, data_source).dropDuplicates()
