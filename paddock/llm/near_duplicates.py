@@ -9,9 +9,10 @@ a joint likelihood over their registers drops the hopeless ones; the rest is
 confirmed on the full shingle sets.
 
 Equal sets collapse to one class first.  Within a bucket every member is first
-compared with one hub, which links most large groups in linear work; only
-members that stay in different components are then compared with each other,
-so that no link is lost and no group is expanded into all its pairs.
+compared with one hub, which links most large groups in linear work.  Members
+that stay outside the bucket's commonest component are then compared exactly
+with all others, in blocks of bounded size, so that no link is lost and no
+group is expanded into all its pairs.
 
 Defined results: a null or empty text has no shingles and links with nothing; a
 text shorter than a shingle counts as one shingle; rows without a doc_id are
@@ -37,6 +38,8 @@ REGISTERS = BANDS * BAND
 #: Scale of the registers: base of the spacing, rate of the exponentials, largest value.
 BASE, RATE, TOP = 1.001, 20.0, 32767
 CACHED_WORDS = 200_000
+#: Rows of either side that one comparison of blocks holds, and columns of its matrices.
+BLOCK, COLUMNS = 512, 4096
 _MIX = np.random.default_rng(20).integers(0, 2**63, (3, REGISTERS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -166,7 +169,11 @@ def confirmed(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: i
 
 
 def _mixed_buckets(buckets: DataFrame, links: DataFrame | None) -> DataFrame:
-    """The members (bucket, node, root) of buckets that hold more than one component, and each bucket's commonest root."""
+    """The members (bucket, node, root) of buckets that hold more than one component.
+
+    Every row also has its bucket's commonest root, ``main``, the number of its
+    members, and how many of them are ``outside`` that component.
+    """
     if links is None:
         placed = buckets.withColumn("root", F.col("node"))
     else:
@@ -175,9 +182,9 @@ def _mixed_buckets(buckets: DataFrame, links: DataFrame | None) -> DataFrame:
         placed.groupBy("bucket", "root")
         .agg(F.count("*").alias("members"))
         .groupBy("bucket")
-        .agg(F.max_by("root", F.struct("members", "root")).alias("main"), F.count("*").alias("roots"))
-        .where("roots > 1")
-        .drop("roots")
+        .agg(F.max_by("root", F.struct("members", "root")).alias("main"), F.sum("members").alias("members"), F.max("members").alias("most"))
+        .where("members > most")
+        .select("bucket", "main", "members", (F.col("members") - F.col("most")).alias("outside"))
     )
     return staged(placed.join(main, "bucket"), "mixed-buckets")
 
@@ -193,7 +200,10 @@ def linked(docs: DataFrame, words: int = 5, percent: int = 80, hub_rounds: int =
     )
     keys = [F.xxhash64(F.lit(i), F.slice("registers", i * BAND + 1, BAND)) for i in range(BANDS)]
     buckets = classes.select("node", F.explode(F.array(*keys)).alias("bucket"))
-    crowded = buckets.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1").select("bucket")
+    # similar documents meet in several buckets: of buckets with the same members, one is enough
+    digests = [F.bit_xor(F.xxhash64("node", F.lit(i))).alias(f"members_{i}") for i in range(2)]
+    crowded = buckets.groupBy("bucket").agg(F.count("*").alias("size"), *digests).where("size > 1")
+    crowded = crowded.groupBy("size", "members_0", "members_1").agg(F.min("bucket").alias("bucket")).select("bucket")
     buckets = staged(buckets.join(crowded, "bucket"), "buckets")
 
     candidates = staged(buckets.select("node").distinct().join(classes, "node"), "candidates")
@@ -209,7 +219,7 @@ def linked(docs: DataFrame, words: int = 5, percent: int = 80, hub_rounds: int =
         pairs = mixed.join(hubs, "bucket").where("root <> hub.root").select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b"))
         found = staged(confirmed(pairs.distinct(), candidates, sets, percent), "confirmed")
         links = found if links is None else links.union(found)
-    links = links.union(staged(confirmed(_remaining(_mixed_buckets(buckets, links), candidates, percent), candidates, sets, percent), "confirmed"))
+    links = links.union(staged(_remaining(_mixed_buckets(buckets, links), sets, percent), "confirmed"))
 
     roots = components(links)
     first = classes.select("node", "first_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -224,24 +234,52 @@ def linked(docs: DataFrame, words: int = 5, percent: int = 80, hub_rounds: int =
     )
 
 
-def _remaining(mixed: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """All pairs of a bucket that lie in different components and agree in enough registers.
+def block_links(block: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Links between the ``outer`` rows of a block and its other rows, at most one per row and component.
 
-    One side holds only members outside the bucket's commonest component.
+    The sizes of all intersections come from products of 0/1 matrices over the
+    shingles that both sides have.
     """
-    known = mixed.join(sketches.select("node", "n", "registers"), "node")
-    side = lambda frame, end: frame.select("bucket", *[F.col(c).alias(f"{c}_{end}") for c in ("node", "root", "main", "n", "registers")])
-    few, all_ = side(known.where("root <> main"), "a"), side(known, "b")
-    # five standard deviations below the expected number of equal registers
-    least = REGISTERS * percent / 100 - 5 * (REGISTERS * percent / 100 * (1 - percent / 100)) ** 0.5
-    close = (
-        (F.col("root_a") != F.col("root_b"))
-        & ((F.col("node_a") < F.col("node_b")) | (F.col("root_b") == F.col("main_b")))
-        & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-        & (_count("registers_a", "registers_b", lambda x, y: x == y) >= least)
+    few, every = block[block["outer"]], block[~block["outer"]]
+    flat = [np.concatenate(list(side["shingles"])) if len(side) else np.zeros(0, np.int64) for side in (few, every)]
+    rows = [np.repeat(np.arange(len(side)), side["shingles"].map(len)) for side in (few, every)]
+    common = np.intersect1d(*flat)
+    shared = np.zeros((len(few), len(every)), np.float32)
+    places = [np.searchsorted(common, values) for values in flat]
+    present = [np.append(common, 0)[at] == values for at, values in zip(places, flat)]
+    for start in range(0, len(common), COLUMNS):
+        matrices = []
+        for side, row, at, here in zip((few, every), rows, places, present):
+            chosen = here & (at >= start) & (at < start + COLUMNS)
+            matrix = np.zeros((len(side), min(COLUMNS, len(common) - start)), np.float32)
+            matrix[row[chosen], at[chosen] - start] = 1
+            matrices.append(matrix)
+        shared += matrices[0] @ matrices[1].T
+    sizes = few["shingles"].map(len).to_numpy()[:, None] + every["shingles"].map(len).to_numpy()[None, :]
+    apart = few["root"].to_numpy()[:, None] != every["root"].to_numpy()[None, :]
+    a, b = np.nonzero(apart & (100 * shared >= percent * (sizes - shared)))
+    found = pd.DataFrame({"a": few["node"].to_numpy()[a], "b": every["node"].to_numpy()[b], "root": every["root"].to_numpy()[b]})
+    return found.drop_duplicates(["a", "root"])[["a", "b"]]
+
+
+def _remaining(mixed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between members of a bucket that lie in different components.
+
+    A bucket's outside members meet all its members, block by block; a bucket of
+    any size is spread over as many groups as it has pairs of blocks.
+    """
+    blocks = lambda size: F.ceil(F.col(size) / BLOCK).cast("int")
+    part = lambda size: F.pmod(F.xxhash64("node"), blocks(size)).cast("int")
+    each = lambda size: F.explode(F.sequence(F.lit(0), blocks(size) - 1))
+    columns = ["bucket", "node", "root"]
+    few = mixed.where("root <> main").select(*columns, F.lit(True).alias("outer"), part("outside").alias("i"), each("members").alias("j"))
+    every = mixed.select(*columns, F.lit(False).alias("outer"), each("outside").alias("i"), part("members").alias("j"))
+    return (
+        few.union(every)
+        .join(sets, "node")
+        .groupBy("bucket", "i", "j")
+        .applyInPandas(lambda block: block_links(block, percent), "a binary, b binary")
     )
-    pairs = few.join(all_, (few["bucket"] == all_["bucket"]) & close)
-    return pairs.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
