@@ -1,10 +1,10 @@
 """Approximate nearest neighbours with a forest of hash-prefix trees.
 
 Every vector gets one long hash string per tree, a bit per random hyperplane.  A
-tree is nothing but the sorted array of these strings, cut into ranges over the
+tree is nothing but the sorted array of these strings, cut into blocks over the
 cluster.  A query descends to the strings that share its longest prefix; all
 trees then ascend together, one bit at a time, until they hold enough
-candidates.  Candidates are scored exactly.
+candidates, a set share of the index.  Candidates are scored exactly.
 
 Largest inner products become nearest directions by lifting the stored vectors
 onto a sphere with one more component.  Equal vectors are stored once, with the
@@ -29,8 +29,10 @@ from pyspark.sql.window import Window
 from paddock.llm.staging import staged, table
 
 BITS = 63
-#: Entries that one range of a sorted array holds on average.
-RANGE_ROWS = 40_000
+#: Bits that a descent compares at most; prefixes of this length hold few entries.
+LEVELS = 12
+#: Stored entries, and queries, that one block holds at most on average.
+BLOCK_ROWS = 20_000
 
 
 def usable(vector: Column) -> Column:
@@ -75,56 +77,53 @@ def _entries(frame: DataFrame, size: int, norm: float, trees: int, seed: int, qu
     return frame.select("id", "vector").mapInPandas(spread, "tree int, code long, id long, vector array<double>")
 
 
-def _by_tree(frame: pd.DataFrame) -> Iterator[tuple[pd.DataFrame, pd.DataFrame]]:
-    """The stored entries, in order, and the queries of each tree in a range."""
-    for _, own in frame.groupby("tree"):
-        own = own.sort_values(["code", "id"])
-        yield own[~own["query"]], own[own["query"]]
-
-
-def _bounds(codes: np.ndarray, code: np.ndarray, depth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the entries that share ``depth`` bits with ``code`` begin and end."""
-    low = (code >> (BITS - depth)) << (BITS - depth)
-    return np.searchsorted(codes, low), np.searchsorted(codes, low | ((np.int64(1) << (BITS - depth)) - 1), side="right")
+def _matcher(size: int, keep: int):
+    """Scores the stored entries of a block that share a query's depth, and keeps its best."""
+
+    def match(block: pd.DataFrame) -> pd.DataFrame:
+        stored, queries = block[~block["query"]].sort_values(["code", "id"]), block[block["query"]]
+        x, ids, codes = _matrix(stored["vector"], size), stored["id"].to_numpy(), stored["code"].to_numpy()
+        rough = x.astype(np.float32)
+        free = BITS - queries["depth"].to_numpy(np.int64)
+        low = (queries["code"].to_numpy() >> free) << free
+        starts, ends = np.searchsorted(codes, low), np.searchsorted(codes, low + ((np.int64(1) << free) - 1), side="right")
+        found = [pd.DataFrame({"query": [], "id": [], "score": []}).astype({"query": int, "id": int})]
+        for query, vector, a, b in zip(queries["id"], _matrix(queries["vector"], size), starts, ends):
+            best = np.arange(a, b)
+            if b - a > 2 * keep:
+                # single precision picks twice as many as wanted; double precision orders them
+                best = a + np.argpartition(-(rough[a:b] @ vector.astype(np.float32)), 2 * keep)[: 2 * keep]
+            scores = (x[best] * vector).sum(axis=1)
+            order = np.lexsort((ids[best], -scores))[:keep]
+            found.append(pd.DataFrame({"query": query, "id": ids[best][order], "score": scores[order]}))
+        return pd.concat(found)
 
+    return match
 
-def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """How many entries share exactly each number of leading bits with each query."""
-    parts = list(batches)
-    for stored, queries in _by_tree(pd.concat(parts)) if parts else []:
-        before = np.zeros(len(queries), np.int64)
-        for depth in range(BITS - 1, 0, -1):
-            low, high = _bounds(stored["code"].to_numpy(), queries["code"].to_numpy(), np.int64(depth))
-            more = high - low - before
-            before = high - low
-            if more.any():
-                yield pd.DataFrame({"id": queries["id"][more > 0], "depth": depth, "n": more[more > 0]})
 
+def _prefix(depth: int | Column) -> Column:
+    """The leading bits of a code."""
+    return F.call_function("shiftright", F.col("code"), (F.lit(BITS) - depth).cast("int"))
 
-def _matcher(size: int, keep: int):
-    """Scores the entries that share a query's depth and keeps the best of each tree."""
-
-    def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = list(batches)
-        for stored, queries in _by_tree(pd.concat(parts)) if parts else []:
-            x, ids = _matrix(stored["vector"], size), stored["id"].to_numpy()
-            low, high = _bounds(stored["code"].to_numpy(), queries["code"].to_numpy(), queries["depth"].to_numpy(np.int64))
-            found = []
-            for query, vector, a, b in zip(queries["id"], _matrix(queries["vector"], size), low, high):
-                scores = np.einsum("ij,j->i", x[a:b], vector)
-                best = np.argpartition(-scores, keep)[:keep] if b - a > keep else slice(None)
-                found.append(pd.DataFrame({"query": query, "id": ids[a:b][best], "score": scores[best]}))
-            if found:
-                yield pd.concat(found)
 
-    return match
+def _depths(index: DataFrame, probes: DataFrame, least: float) -> DataFrame:
+    """How deep each query's trees stay when together they first hold ``least`` entries."""
+    finest = index.groupBy("tree", _prefix(LEVELS).alias("leaf")).agg(F.count("*").alias("n"))
+    level = F.explode(F.sequence(F.lit(1), F.lit(LEVELS))).alias("depth")
+    up = F.call_function("shiftright", "leaf", F.lit(LEVELS) - F.col("depth")).alias("prefix")
+    sizes = finest.select("*", level).groupBy("tree", "depth", up).agg(F.sum("n").alias("n"))
+    asked = probes.select("tree", "code", "id", level).select("tree", "id", "depth", _prefix(F.col("depth")).alias("prefix"))
+    held = asked.join(staged(sizes, "prefix-sizes"), ["tree", "depth", "prefix"]).groupBy("id", "depth").agg(F.sum("n").alias("n"))
+    return held.where(F.col("n") >= least).groupBy("id").agg(F.max("depth").alias("depth"))
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 20, trees: int = 12, candidates: int = 6000, seed: int = 5) -> DataFrame:
+def nearest(vectors: DataFrame, is_query: Column, k: int = 20, trees: int = 16, share: float = 0.7, seed: int = 5) -> DataFrame:
     """The ``k`` nearest rows found for every query row: query_id, rank, vec_id, score.
 
     ``vectors`` has vec_id and vector.  Trees ascend until they hold
-    ``candidates`` entries for a query, counted over all trees.
+    ``share`` times the size of the index for a query, counted over all trees
+    (most entries are in several).  Vectors without any clusters need a large
+    share; 0.7 finds more than nine in ten of their true neighbours.
     """
     rows = vectors.where(usable(F.col("vector")) & F.col("vec_id").isNotNull())
     rows = rows.select("vec_id", F.col("vector").cast("array<double>").alias("vector"), is_query.alias("query")).distinct()
@@ -140,15 +139,24 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, trees: int = 12,
 
     index = _entries(stored, size, norm, trees, seed, False).withColumn("query", F.lit(False))
     probes = _entries(asked, size, norm, trees, seed, True).withColumn("query", F.lit(True))
-    ranges = max(1, -(-n * trees // RANGE_ROWS))
-    thin = index.drop("vector").union(probes.drop("vector")).repartitionByRange(ranges, "tree", "code")
-    counts = thin.mapInPandas(_counted, "id long, depth int, n long").groupBy("id", "depth").agg(F.sum("n").alias("n"))
-    held = F.sum("n").over(Window.partitionBy("id").orderBy(F.desc("depth")))
-    depths = counts.withColumn("held", held).groupBy("id").agg(F.max(F.when(F.col("held") >= candidates, F.col("depth"))).alias("depth"))
-    depths = staged(depths, "depths")
-    probes = probes.join(depths, "id", "left").select("tree", "code", "id", "vector", "query", F.coalesce("depth", F.lit(0)).alias("depth"))
-    both = index.withColumn("depth", F.lit(0)).union(probes).repartitionByRange(ranges, "tree", "code")
-    hits = both.mapInPandas(_matcher(size, k + 1), "query long, id long, score double").groupBy("query", "id").agg(F.max("score").alias("score"))
+    probes = probes.join(staged(_depths(index, probes, share * n), "depths"), "id", "left").withColumn("depth", F.coalesce("depth", F.lit(0)))
+
+    # a block is a prefix of one tree; large ones are dealt out, and queries visit every part they reach
+    bits = min(LEVELS, max(0, int(np.ceil(np.log2(max(n, 1) / BLOCK_ROWS)))))
+    index = index.withColumn("block", _prefix(bits))
+    wider = F.greatest(F.lit(bits) - F.col("depth"), F.lit(0))
+    first_block = F.call_function("shiftleft", F.call_function("shiftright", _prefix(bits), wider), wider)
+    last_block = first_block + F.call_function("shiftleft", F.lit(1).cast("long"), wider) - 1
+    probes = probes.withColumn("block", F.explode(F.sequence(first_block, last_block)))
+    parts = lambda frame, name: frame.groupBy("tree", "block").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias(name))
+    blocks = staged(parts(index, "rows").join(parts(probes, "asked"), ["tree", "block"]), "blocks")
+    own = lambda name: F.pmod(F.xxhash64("id"), F.col(name)).cast("int")
+    each = lambda name: F.explode(F.sequence(F.lit(0), F.col(name) - 1))
+    columns = ["tree", "block", "code", "id", "vector", "query"]
+    index = index.join(blocks, ["tree", "block"]).select(*columns, F.lit(0).alias("depth"), own("rows").alias("i"), each("asked").alias("j"))
+    probes = probes.join(blocks, ["tree", "block"]).select(*columns, "depth", each("rows").alias("i"), own("asked").alias("j"))
+    hits = index.union(probes).groupBy("tree", "block", "i", "j").applyInPandas(_matcher(size, k + 1), "query long, id long, score double")
+    hits = hits.groupBy("query", "id").agg(F.max("score").alias("score"))
 
     order = Window.partitionBy("query").orderBy(F.desc("score"), "id")
     hits = hits.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k + 1).drop("place")

@@ -27,7 +27,7 @@ def test_copies_ties_and_unusable_vectors(spark):
     rows = [*good.items(), *list(good.items())[:5], *bad]
     vectors = spark.createDataFrame([(i, None if v is None else [None if x is None else float(x) for x in v], "", "") for i, v in rows], SCHEMA)
     got = {}
-    for r in vector_search.nearest(vectors, F.col("vec_id") % 10 == 0, k=7).orderBy("query_id", "rank").collect():
+    for r in vector_search.nearest(vectors, F.col("vec_id") % 10 == 0, k=7, share=100).orderBy("query_id", "rank").collect():
         got.setdefault(r.query_id, []).append(r.vec_id)
         assert r.rank == len(got[r.query_id]) and r.score == np.dot(good[r.query_id], good[r.vec_id])
     assert got == brute_force(good, [i for i in good if i % 10 == 0], 7)
@@ -35,13 +35,13 @@ def test_copies_ties_and_unusable_vectors(spark):
 
 
 def test_recall_with_few_candidates(spark, monkeypatch):
-    monkeypatch.setattr(vector_search, "RANGE_ROWS", 3000)
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 300)
     rng = np.random.default_rng(2)
     centres = rng.standard_normal((60, 16))
     x = (centres[rng.integers(0, 60, 4000)] + 0.3 * rng.standard_normal((4000, 16))) * rng.uniform(0.5, 2, (4000, 1))
     vectors = {i: v.astype(np.float32).tolist() for i, v in enumerate(x)}
     table = spark.createDataFrame([(i, v, "", "") for i, v in vectors.items()], SCHEMA)
-    got = vector_search.nearest(table, F.col("vec_id") % 50 == 0, k=10, candidates=4000).collect()
+    got = vector_search.nearest(table, F.col("vec_id") % 50 == 0, k=10, share=0.5).collect()
     truth = brute_force(vectors, range(0, 4000, 50), 10)
     assert len(got) == 800
     assert np.mean([r.vec_id in truth[r.query_id] for r in got]) >= 0.9
