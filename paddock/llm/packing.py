@@ -28,11 +28,37 @@ from paddock.llm.staging import staged, table
 
 CAPACITY = 4096
 END_TOKEN = 1
-CACHED_WORDS = 200_000
+CACHED_WORDS = 500_000
+#: A token that stands between words tokenised in one go; no ordinary text gives its id.
+BETWEEN = "<|endoftext|>"
 GROUP = 50_000
 PIECES = "piece int, start long, length long, ids_crc32 long"
 
 
+def word_ids(words: list[str], tokenizer, plain) -> Iterator[tuple[str, bytes]]:
+    """Each word with its ids.  ``tokenizer`` knows special tokens; ``plain`` reads them as ordinary text."""
+    simple = [word for word in words if "<|" not in word]
+    for word in set(words).difference(simple):
+        yield word, array("I", plain.encode(word, add_special_tokens=False).ids).tobytes()
+    for first in range(0, len(simple), 1000):
+        part = simple[first : first + 1000]
+        ids = np.array(tokenizer.encode(BETWEEN.join(part) + BETWEEN, add_special_tokens=False).ids, "<u4")
+        ends, data = np.flatnonzero(ids == tokenizer.token_to_id(BETWEEN)).tolist(), ids.tobytes()
+        for word, start, end in zip(part, [-1, *ends], ends, strict=False):
+            yield word, data[4 * start + 4 : 4 * end]
+
+
+def stem(word: str) -> tuple[str, str]:
+    """Splits final punctuation from a word of letters, and lower-cases plain ones.
+
+    The tokenizer does the same, so both parts together have the word's ids.
+    """
+    letters = word.rstrip(".,!|?;:")
+    if not letters.isalpha():
+        return word, ""
+    return letters.lower() if letters.isascii() else letters, word[len(letters) :]
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
     """One row per piece: doc_id, piece, start, length, ids_crc32, and on request the ids (little-endian, 32 bits each).
 
@@ -47,18 +73,20 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.encode_special_tokens = True
+        tokenizer, plain = Tokenizer.from_str(definition.value), Tokenizer.from_str(definition.value)
+        plain.encode_special_tokens = True
         known: dict[str, bytes] = {"": b""}
+        stems = {"": b""}
         for batch in batches:
             for first in range(0, len(batch), 200):
                 part, rows = batch.iloc[first : first + 200], []
                 words = [(text or "").replace("\n", " ").split(" ") for text in part["text"]]
                 if len(known) > CACHED_WORDS:
-                    known = {"": b""}
+                    known, stems = {"": b""}, {"": b""}
                 new = list(set().union(*words) - known.keys())
-                for word, code in zip(new, tokenizer.encode_batch(new, add_special_tokens=False)):
-                    known[word] = array("I", code.ids).tobytes()
+                parts = [stem(word) for word in new]
+                stems.update(word_ids(list(set().union(*parts) - stems.keys()), tokenizer, plain))
+                known.update((word, stems[a] + stems[b]) for word, (a, b) in zip(new, parts))
                 for doc_id, text in zip(part["doc_id"], words):
                     ids = b"".join(map(known.__getitem__, text)) + end
                     for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
