@@ -18,6 +18,7 @@ import zlib
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -28,13 +29,39 @@ from paddock.llm.staging import staged, table
 
 CAPACITY = 4096
 END_TOKEN = 1
-CACHED_WORDS = 500_000
+CACHED_WORDS = 800_000
 #: A token that stands between words tokenised in one go; no ordinary text gives its id.
 BETWEEN = "<|endoftext|>"
 GROUP = 50_000
 PIECES = "piece int, start long, length long, ids_crc32 long"
 
 
+class Vocabulary:
+    """Ids of the words met so far."""
+
+    def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer, self.plain = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
+        self.plain.encode_special_tokens = True
+        self.words, self.stems = {"": b""}, {"": b""}
+
+    def learn(self, texts: list[list[str]]) -> dict[str, bytes]:
+        """The ids of at least all words of ``texts``."""
+        if len(self.words) > CACHED_WORDS:
+            self.words, self.stems = {"": b""}, {"": b""}
+        new = list(set().union(*texts) - self.words.keys())
+        parts = [stem(word) for word in new]
+        self.stems.update(word_ids(list(set().union(*parts) - self.stems.keys()), self.tokenizer, self.plain))
+        self.words.update((word, self.stems[a] + self.stems[b]) for word, (a, b) in zip(new, parts))
+        return self.words
+
+
+#: One vocabulary per Python worker, kept from task to task.
+vocabulary = lru_cache(1)(Vocabulary)
+
+
 def word_ids(words: list[str], tokenizer, plain) -> Iterator[tuple[str, bytes]]:
     """Each word with its ids.  ``tokenizer`` knows special tokens; ``plain`` reads them as ordinary text."""
     simple = [word for word in words if "<|" not in word]
@@ -62,7 +89,7 @@ def stem(word: str) -> tuple[str, str]:
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
     """One row per piece: doc_id, piece, start, length, ids_crc32, and on request the ids (little-endian, 32 bits each).
 
-    Words are tokenised once per task and looked up from then on; this is exact
+    Words are tokenised once per worker and looked up from then on; this is exact
     because the tokenizer drops white space and never merges across it.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
@@ -70,23 +97,12 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
     end = array("I", [END_TOKEN]).tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer, plain = Tokenizer.from_str(definition.value), Tokenizer.from_str(definition.value)
-        plain.encode_special_tokens = True
-        known: dict[str, bytes] = {"": b""}
-        stems = {"": b""}
+        learned = vocabulary(definition.value)
         for batch in batches:
             for first in range(0, len(batch), 200):
                 part, rows = batch.iloc[first : first + 200], []
                 words = [(text or "").replace("\n", " ").split(" ") for text in part["text"]]
-                if len(known) > CACHED_WORDS:
-                    known, stems = {"": b""}, {"": b""}
-                new = list(set().union(*words) - known.keys())
-                parts = [stem(word) for word in new]
-                stems.update(word_ids(list(set().union(*parts) - stems.keys()), tokenizer, plain))
-                known.update((word, stems[a] + stems[b]) for word, (a, b) in zip(new, parts))
+                known = learned.learn(words)
                 for doc_id, text in zip(part["doc_id"], words):
                     ids = b"".join(map(known.__getitem__, text)) + end
                     for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
