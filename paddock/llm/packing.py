@@ -58,8 +58,10 @@ class Vocabulary:
         return self.words
 
 
-#: One vocabulary per Python worker, kept from task to task.
-vocabulary = lru_cache(1)(Vocabulary)
+@lru_cache(1)
+def vocabulary(definition: str) -> Vocabulary:
+    """The vocabulary of a Python worker, kept from task to task."""
+    return Vocabulary(definition)
 
 
 def word_ids(words: list[str], tokenizer, plain) -> Iterator[tuple[str, bytes]]:
