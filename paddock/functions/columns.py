@@ -51,12 +51,6 @@ def points_as_int(points: Column) -> Column:
     return points.cast("int")
 
 
-def lineage(data_source: str, file_date: str | Column) -> dict[str, Column]:
-    """Constant lineage columns stamped on every loaded row."""
-    date_col = file_date if isinstance(file_date, Column) else F.lit(file_date)
-    return {"data_source": F.lit(data_source), "file_date": date_col}
-
-
 def load_time() -> Column:
     """Audit timestamp of the load."""
     return F.current_timestamp()

@@ -28,7 +28,7 @@ def backfill_processed(warehouse: Warehouse, replay: Replay, feed_names: tuple[s
         # Already partitioned by bucket: written split by bucket with no further shuffle.
         tables.write(replay.fact(name, warehouse.bucket_width), path, ["race_bucket"], clustered=True)
         if spec.quarantine_null_keys:
-            tables.write(replay.quarantine(name), warehouse.path("quarantine", name))
+            warehouse.quarantine(spec, replay.quarantine(name))
 
 
 def backfill_presentation(warehouse: Warehouse, replay: Replay) -> None:

@@ -52,11 +52,14 @@ class Warehouse:
         landing_root: str | None = None,
         data_source: str = DEFAULT_DATA_SOURCE,
         bucket_width: int = RACE_BUCKET_WIDTH,
+        owner: str | None = None,
     ):
+        """``owner`` names a run that may be resumed: it takes over a lock it left behind."""
         if (source_dir is None) == (landing_root is None):
             raise ValueError("give exactly one of source_dir and landing_root")
         self.spark = config.prepare(spark)
-        self.root = root
+        self.root = tables.current_generation(self.spark, root)
+        self.owner = owner
         self.source_dir = source_dir
         self.landing_root = landing_root
         self.data_source = data_source
@@ -134,6 +137,8 @@ class Warehouse:
         """Upsert delivery ``file_date`` of a fact into its processed table.
 
         ``raw`` gives the delivery's raw rows (default: read from the source).
+        A key that a later delivery has carried keeps that row, so deliveries
+        may be replayed in any order.
         Rows with a NULL key part go to the quarantine table; a delivery with
         two different rows for one key raises and changes nothing.  The
         delivery's loadable rows are kept for the check and the merge, so the
@@ -147,24 +152,21 @@ class Warehouse:
                 raise ingest.DeliveryRejected(f"{spec.name} delivery {file_date} holds different rows for one key")
             source = ingest.with_load_time(loadable).withColumn("race_bucket", race_bucket(F.col("race_id"), self.bucket_width))
             if spec.quarantine_null_keys:
-                self._quarantine(spec, file_date, rejected)
+                self.quarantine(spec, ingest.with_load_time(rejected, "quarantined_at"))
             tables.merge_partitions(
                 self.spark,
                 self.path("processed", spec.name),
                 source,
                 "race_bucket",
-                lambda target, src: changes.upsert_all(target, src, spec.merge_key, check=False),
+                lambda target, src: changes.upsert_latest(target, src, spec.merge_key, "file_date"),
                 self.staging,
             )
         finally:
             loadable.unpersist()
 
-    def _quarantine(self, spec: FeedSpec, file_date: str, rejected: DataFrame) -> None:
-        """Store the delivery's rows with a NULL key part, replacing its earlier ones."""
-        rows = ingest.with_load_time(rejected, "quarantined_at")
-        rows.write.mode("overwrite").partitionBy("file_date").option("partitionOverwriteMode", "dynamic").parquet(
-            self.path("quarantine", spec.name)
-        )
+    def quarantine(self, spec: FeedSpec, rows: DataFrame) -> None:
+        """Store rows with a NULL key part by delivery, replacing earlier ones of the same deliveries."""
+        tables.write_partitions(rows, self.path("quarantine", spec.name), "file_date")
 
     def ingest_delivery(self, file_date: str) -> bool:
         """Load all eight feeds of a delivery; False (nothing written) when it is missing.
@@ -339,7 +341,7 @@ class Warehouse:
         writer at a time: a second run on the same warehouse fails while the
         first holds the lock.
         """
-        with tables.exclusive(self.spark, os.path.join(self.root, "_writer.lock")):
+        with tables.exclusive(self.spark, os.path.join(self.root, "_writer.lock"), self.owner):
             if not self.ingest_delivery(file_date):
                 return False
             return self.transform_delivery(file_date)

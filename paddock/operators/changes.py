@@ -33,6 +33,13 @@ def upsert_all(target: DataFrame, source: DataFrame, keys: Sequence[str], check:
     return kept.unionByName(source.select(*target.columns))
 
 
+def upsert_latest(target: DataFrame, source: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """``upsert_all``, except that a stored row with a greater ``order`` value stays."""
+    mine = source.select(*keys, F.col(order).alias("_incoming"))
+    newer = target.join(mine, list(keys)).filter(F.col(order) > F.col("_incoming")).select(*keys)
+    return upsert_all(target, source.join(newer, list(keys), "left_anti"), keys, check=False)
+
+
 def upsert_null_safe(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``upsert_all`` where NULL key parts compare equal (for grouped tables)."""
     src_keys = source.select(*[F.col(k).alias(f"_k_{k}") for k in keys])

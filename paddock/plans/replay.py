@@ -26,6 +26,7 @@ class Replay:
         self.data_source = data_source
         self._through = through
         self._raw: dict[str, DataFrame] = {}
+        self._feed_dates: dict[str, list[str]] = {}
 
     def raw(self, feed: str) -> DataFrame:
         """All deliveries of a feed; the scan is set up once per replay."""
@@ -39,6 +40,13 @@ class Replay:
         every = delivery_dates(self.spark, self.source_dir, feeds.ALL_FEEDS)
         return [d for d in every if self._through is None or d <= self._through]
 
+    def feed_dates(self, feed: str) -> list[str]:
+        """Included deliveries that hold rows of one feed, in date order; reads no other feed."""
+        if feed not in self._feed_dates:
+            every = delivery_dates(self.spark, self.source_dir, (feeds.BY_NAME[feed],))
+            self._feed_dates[feed] = [d for d in every if self._through is None or d <= self._through]
+        return self._feed_dates[feed]
+
     @property
     def through(self) -> str | None:
         return self.dates[-1] if self.dates else None
@@ -46,9 +54,9 @@ class Replay:
     # processed zone -------------------------------------------------------
 
     def dimension(self, feed: str, file_date: str | None = None) -> DataFrame:
-        """The processed dimension loaded from ``file_date`` (default: the last delivery)."""
+        """The processed dimension loaded from ``file_date`` (default: its last delivery)."""
         spec = feeds.BY_NAME[feed]
-        date = file_date or self.through
+        date = file_date or max(self.feed_dates(feed), default=None)
         return ingest.dimension_snapshot(spec, delivery(self.raw(feed), date), self.data_source)
 
     def dimension_rows(self, feed: str) -> DataFrame:

@@ -26,8 +26,8 @@ RESULT_COLUMNS = ["result_id", "race_id", "driver_id", "position", "points"]
 def insert_missing(spark: SparkSession, source_dir: str, file_date: str | None = None) -> DataFrame:
     """The first drivers snapshot plus the drivers it lacks from a newer one (default: the last)."""
     replay = Replay(spark, source_dir)
-    target = replay.dimension("drivers", replay.dates[0]).select(*DRIVER_COLUMNS)
-    source = replay.dimension("drivers", file_date or replay.through).select(*DRIVER_COLUMNS).dropDuplicates(["driver_id"])
+    target = replay.dimension("drivers", replay.feed_dates("drivers")[0]).select(*DRIVER_COLUMNS)
+    source = replay.dimension("drivers", file_date).select(*DRIVER_COLUMNS).dropDuplicates(["driver_id"])
     return changes.insert_missing(target, source, ["driver_id"])
 
 

@@ -50,17 +50,21 @@ class WriterBusy(RuntimeError):
 
 
 @contextmanager
-def exclusive(spark: SparkSession, lock_path: str):
+def exclusive(spark: SparkSession, lock_path: str, owner: str | None = None):
     """Hold a lock file while writing: creating it fails if another writer holds it.
 
+    A run that was stopped leaves its lock behind; the same ``owner`` takes it over.
+
     The lock is created and removed by this process in the same run.
     """
     fs, hpath = _fs(spark, lock_path)
     try:
         stream = fs.create(hpath, False)
+        stream.write(bytearray((owner or "").encode("utf-8")))
+        stream.close()
     except Exception as exc:
-        raise WriterBusy(f"another writer holds {lock_path}") from exc
-    stream.close()
+        if not owner or _get_text(spark, lock_path) != owner:
+            raise WriterBusy(f"another writer holds {lock_path}") from exc
     try:
         yield
     finally:
@@ -77,20 +81,22 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 SCHEMA_FILE = "_schema.json"
 
 
-def write(df: DataFrame, path: str, partition_by: Iterable[str] = (), mode: str = "overwrite", clustered: bool = False) -> None:
+def write(df: DataFrame, path: str, partition_by: Iterable[str] = (), mode: str = "overwrite", clustered: bool = False, dynamic: bool = False) -> None:
     """Write Parquet, split into folders by ``partition_by``.
 
     Rows are first clustered by the partition columns so that each task writes
-    few files; ``clustered`` says the rows are already partitioned that way.
+    few files, and large partitions are split over several tasks; ``clustered``
+    says the rows are already partitioned that way.  ``dynamic`` replaces only
+    the partitions that have rows.
     The table's schema is kept beside the data (``_schema.json``, which
     readers skip), so a table that holds no rows yet still reads back typed.
     """
     parts = list(partition_by)
     if parts and not clustered:
-        df = df.repartition(*parts)
+        df = df.hint("rebalance", *parts)
     writer = df.write.mode(mode)
     if parts:
-        writer = writer.partitionBy(*parts)
+        writer = writer.partitionBy(*parts).option("partitionOverwriteMode", "dynamic" if dynamic else "static")
     writer.parquet(path)
     ordered = [f for f in df.schema.fields if f.name not in parts] + [df.schema[c] for c in parts]
     _put_text(df.sparkSession, os.path.join(path, SCHEMA_FILE), StructType(ordered).json())
@@ -126,6 +132,25 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(StructType.fromJson(json.loads(text))).parquet(path)
 
 
+def write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
+    """Replace the partitions that ``df`` has rows for; others stay."""
+    write(df, path, [partition_col], dynamic=True)
+
+
+GENERATION_FILE = "_current"
+
+
+def set_generation(spark: SparkSession, root: str, name: str) -> None:
+    """Let readers of ``root`` use its finished generation ``name`` from now on."""
+    _put_text(spark, os.path.join(root, GENERATION_FILE), name)
+
+
+def current_generation(spark: SparkSession, root: str) -> str:
+    """The folder of the newest finished generation, or ``root`` itself."""
+    name = _get_text(spark, os.path.join(root, GENERATION_FILE))
+    return os.path.join(root, name) if name else root
+
+
 def rewrite(
     spark: SparkSession,
     next_rows: DataFrame,
@@ -185,18 +210,20 @@ def merge_partitions(
     if also_touch is not None:
         touched = touched.unionByName(also_touch.select(partition_col))
     # Partition values of one merge: bounded by the partitions of the table.
-    touched = F.broadcast(touched.distinct())
-    target_slice = target.join(touched, partition_col, "left_semi")
+    touched = touched.distinct().withColumnRenamed(partition_col, "_touched")
+    in_touched = F.col(partition_col).eqNullSafe(F.col("_touched"))
+    target_slice = target.join(touched, in_touched, "left_semi")
     next_rows = merge(target_slice.select(*source.columns), source)
     next_rows = next_rows.select(*[c for c in next_rows.columns if c != partition_col], partition_col)
     if may_empty:
-        emptied = target_slice.select(partition_col).distinct().join(next_rows.select(partition_col).distinct(), partition_col, "left_anti")
+        filled = next_rows.select(F.col(partition_col).alias("_touched")).distinct()
+        emptied = target_slice.select(partition_col).distinct().join(filled, in_touched, "left_anti")
         if emptied.limit(1).count():
-            untouched = target.join(touched, partition_col, "left_anti").select(*next_rows.columns)
+            untouched = target.join(touched, in_touched, "left_anti").select(*next_rows.columns)
             rewrite(spark, untouched.unionByName(next_rows), path, staging_root, [partition_col])
             return
     (
-        next_rows.repartition(partition_col)
+        next_rows.hint("rebalance", partition_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
