@@ -103,15 +103,18 @@ def fit(labelled: DataFrame, max_rows: int = 3000, penalty: float = 0.1) -> Code
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
     share = F.create_map(*[F.lit(x) for k in languages for x in (k, int(1.5e6 * quota / sizes[k]) + 1000)])
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    counted = F.pandas_udf(lambda texts: texts.map(lambda t: trigram_counts(t).astype(np.float32).tobytes()), "binary")
+    counted = F.pandas_udf(lambda texts: texts.map(lambda t: unit_rows(trigram_counts(t)[None]).astype(np.float16).tobytes()), "binary")
     rows = (
         known.where(draw < share[F.col("lang")])
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= quota)
-        .select("lang", counted("text").alias("counts"))
+        .select("lang", counted("text").alias("trigrams"))
         .collect()
     )
-    x = unit_rows(np.stack([np.frombuffer(r["counts"], np.float32) for r in rows]))
+    # half precision halves what the driver receives
+    x = np.empty((len(rows), BUCKETS), np.float32)
+    for i, r in enumerate(rows):
+        x[i] = np.frombuffer(r["trigrams"], np.float16)
     codes = codewords(len(languages))
     y = codes[[languages.index(r["lang"]) for r in rows]]
     check = np.arange(len(rows)) % 5 == 0
