@@ -81,11 +81,10 @@ class Codebook:
         return share.argmax(axis=1), ranked[:, -1], gap
 
 
-def _ridge(x: np.ndarray, y: np.ndarray, penalty: float) -> np.ndarray:
-    """Least-squares weights with a penalty, solved in the smaller, row-sized space."""
-    gram = x @ x.T
-    gram[np.diag_indices_from(gram)] += penalty
-    return x.T @ np.linalg.solve(gram, y).astype(np.float32)
+def _ridge(gram: np.ndarray, y: np.ndarray, penalty: float) -> np.ndarray:
+    """Least-squares weights with a penalty, one per row; ``gram`` holds the products of all pairs of rows."""
+    damped = gram + penalty * np.eye(len(gram), dtype=np.float32)
+    return np.linalg.solve(damped, y).astype(np.float32)
 
 
 def fit(labelled: DataFrame, max_rows: int = 3000, penalty: float = 0.1) -> Codebook | None:
@@ -117,13 +116,15 @@ def fit(labelled: DataFrame, max_rows: int = 3000, penalty: float = 0.1) -> Code
         x[i] = np.frombuffer(r["trigrams"], np.float16)
     codes = codewords(len(languages))
     y = codes[[languages.index(r["lang"]) for r in rows]]
-    check = np.arange(len(rows)) % 5 == 0
+    del rows
+    gram = x @ x.T
+    check = np.arange(len(x)) % 5 == 0
     if check.all():
         check[:] = False
-    trial = _ridge(x[~check], y[~check], penalty)
-    wrong = (np.sign(x[check] @ trial) != y[check]).mean(axis=0) if check.any() else np.zeros(codes.shape[1])
+    trial = gram[np.ix_(check, ~check)] @ _ridge(gram[np.ix_(~check, ~check)], y[~check], penalty)
+    wrong = (np.sign(trial) != y[check]).mean(axis=0) if check.any() else np.zeros(codes.shape[1])
     trust = np.log((1.01 - wrong) / (wrong + 0.01)).clip(0.05)
-    return Codebook(languages, codes, _ridge(x, y, penalty), (trust / trust.sum()).astype(np.float32))
+    return Codebook(languages, codes, x.T @ _ridge(gram, y, penalty), (trust / trust.sum()).astype(np.float32))
 
 
 def predicted(model: Codebook | None, text: Column, least_gap: float = 0.2) -> Column:
