@@ -190,8 +190,13 @@ def _mixed_buckets(buckets: DataFrame, links: DataFrame | None) -> DataFrame:
 
 
 def linked(docs: DataFrame, words: int = 5, percent: int = 80, hub_rounds: int = 2) -> DataFrame:
-    """Doc_id, n_shingles, component_id (its component's smallest doc_id) and kept for every row of ``docs``."""
-    rows = staged(docs.select("doc_id", _sketched(docs["text"], words).alias("s")).select("doc_id", "s.*"), "sketches")
+    """Doc_id, n_shingles, component_id (its component's smallest doc_id) and kept for every row of ``docs``.
+
+    Also ``root``, which names the component, and ``text_hash``: they tell rows
+    apart that share a doc_id.
+    """
+    sketched = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _sketched(docs["text"], words).alias("s"))
+    rows = staged(sketched.select("doc_id", "text_hash", "s.*"), "sketches")
     classes = staged(
         rows.where("node IS NOT NULL AND doc_id IS NOT NULL")
         .groupBy("node")
@@ -224,13 +229,15 @@ def linked(docs: DataFrame, words: int = 5, percent: int = 80, hub_rounds: int =
     roots = components(links)
     first = classes.select("node", "first_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     lowest = first.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    membership = first.join(lowest, "root").select("node", "component_id")
+    membership = first.join(lowest, "root").select("node", "root", "component_id")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return rows.join(membership, "node", "left").select(
         "doc_id",
         F.col("n").alias("n_shingles"),
         component.alias("component_id"),
         F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"),
+        F.coalesce("root", "node").alias("root"),
+        "text_hash",
     )
 
 
@@ -283,11 +290,26 @@ def _remaining(mixed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents without near copies of others: one row per component stays, that with the smallest doc_id."""
-    lost = linked(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(staged(lost, "near-copies"), "doc_id", "left_anti").select(docs.columns)
+    """The documents without near copies of others: one row per component stays, that with the smallest doc_id.
+
+    Rows that share a doc_id are judged by their own texts; of those in one
+    component, one stays.  Rows without words or doc_id all stay.
+    """
+    found = staged(linked(docs), "near-copies")
+    same = ["doc_id", "root"]
+    first = found.where("kept AND doc_id IS NOT NULL AND root IS NOT NULL").groupBy(*same)
+    shared = staged(first.agg(F.min("text_hash").alias("first"), F.count("*").alias("n")).where("n > 1"), "shared-ids")
+    others = found.where("kept").join(shared, same).where("text_hash <> first")
+    lost = found.where("NOT kept").select("doc_id", "text_hash").union(others.select("doc_id", "text_hash")).distinct()
+    lost, repeated = staged(lost, "lost"), shared.select("doc_id", F.col("first").alias("text_hash"))
+
+    def among(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        return rows.join(keys, (rows["doc_id"] == keys["doc_id"]) & (F.xxhash64(rows["text"]) == keys["text_hash"]), how)
+
+    left = among(docs, lost, "left_anti")
+    return among(left, repeated, "left_anti").union(among(left, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def document_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Components of documents that share at least 80 % of their four-word shingles."""
-    return linked(table(spark, source_dir, "documents"), words=4)
+    return linked(table(spark, source_dir, "documents"), words=4).drop("root", "text_hash")

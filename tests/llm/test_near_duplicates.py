@@ -49,10 +49,12 @@ def test_components_match_all_pairs(spark):
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(50))
     rows = [(5, text, "", ""), (3, text, "", ""), (3, text, "", ""), (None, text, "", ""), (9, "other words entirely", None, ""), (8, None, "", "")]
+    # made-up rows that share a doc_id: a text of its own stays, a near copy goes
+    rows += [(5, "the second text of this number", "", ""), (3, text + " more", "", "")]
     docs = spark.createDataFrame(rows, SCHEMA)
     kept = near_duplicates.keep_one_of_each(docs)
     assert kept.columns == docs.columns
-    assert sorted(str(r.doc_id) for r in kept.collect()) == ["3", "3", "8", "9", "None"]
+    assert sorted(str(r.doc_id) for r in kept.collect()) == ["3", "5", "8", "9", "None"]
     assert near_duplicates.keep_one_of_each(docs.limit(0)).count() == 0
 
 
