@@ -10,12 +10,11 @@ latest (or first) row per key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import load_time, points_as_int, position_score
 from paddock.operators.ranking import count_where, rank_desc
-from paddock.operators.sizing import bounded_broadcast
 from paddock.plans.ingest import latest_per_key
 
 RACE_RESULTS_KEY = ["race_id", "driver_id"]
@@ -130,40 +129,36 @@ def standings_replay(rows: DataFrame, group: list[str]) -> DataFrame:
     version is live from its delivery until the next delivery of its key.  Each
     (season, group) keeps the values computed by the last delivery that touched
     the season while the group had live rows, so only those (season, delivery)
-    states are aggregated.
+    states are computed.  Points and wins are summed per group and lifetime
+    first; everything after that works on these few sums.
     """
-    w = Window.partitionBy(*RACE_RESULTS_KEY).orderBy("file_date")
-    versions = (
-        rows.select(*RACE_RESULTS_KEY, "race_year", *group, "points", "position", "file_date")
-        .withColumn("valid_to", F.lead("file_date").over(w))
-        .checkpoint()
+    next_delivery = F.lead("file_date").over(Window.partitionBy(*RACE_RESULTS_KEY).orderBy("file_date"))
+    spans = (
+        rows.select("race_year", *group, "points", "position", "file_date", next_delivery.alias("valid_to"))
+        .filter(F.col("race_year").isNotNull())
+        .groupBy("race_year", *group, "file_date", "valid_to")
+        .agg(F.sum("points").alias("points"), count_where(F.col("position") == 1).alias("wins"))
     )
-    # (season, delivery) pairs: bounded by seasons x deliveries, not by rows.
-    touches = bounded_broadcast(
-        versions.filter(F.col("race_year").isNotNull()).select("race_year", F.col("file_date").alias("t")).distinct()
-    )
-    ends = (
-        versions.select("race_year", "valid_to").distinct()
-        .join(touches, "race_year")
-        .filter(F.col("valid_to").isNull() | (F.col("t") < F.col("valid_to")))
-        .groupBy("race_year", "valid_to")
-        .agg(F.max("t").alias("t_end"))
-    )
-    ends = F.broadcast(ends.withColumnRenamed("race_year", "_y").withColumnRenamed("valid_to", "_v"))
-    last_live = (
-        versions.join(ends, (versions.race_year == ends._y) & versions.valid_to.eqNullSafe(ends._v))
-        .groupBy("race_year", *group)
-        .agg(F.max("t_end").alias("t"))
-    )
-    # A subset of the touch pairs, so it is as small as they are.
-    needed = F.broadcast(last_live.select("race_year", "t").distinct())
-    live = versions.join(needed, "race_year").filter(
-        (F.col("file_date") <= F.col("t")) & (F.col("valid_to").isNull() | (F.col("t") < F.col("valid_to")))
+    season, member = Window.partitionBy("race_year"), Window.partitionBy("race_year", *group)
+
+    def before_end(t: Column) -> Column:
+        return F.col("valid_to").isNull() | (t < F.col("valid_to"))
+
+    states = (
+        spans.withColumn("touches", F.collect_set("file_date").over(season))
+        .withColumn("last_touch", F.array_max(F.filter("touches", before_end)))
+        .withColumn("t", F.max("last_touch").over(member))
+        .withColumn("needed", F.collect_set("t").over(season))
     )
-    totals = live.groupBy("race_year", "t", *group).agg(
-        F.sum("points").alias("total_points"), count_where(F.col("position") == 1).alias("wins")
+    live = F.filter("needed", lambda t: (F.col("file_date") <= t) & before_end(t))
+    totals = (
+        states.select("race_year", *group, "points", "wins", F.explode(live).alias("t"))
+        .groupBy("race_year", "t", *group)
+        .agg(F.sum("points").alias("total_points"), F.sum("wins").alias("wins"))
     )
-    ranked = rank_desc(totals, ["race_year", "t"], ["total_points", "wins"])
+    # one row per team or driver: a season's few sums already lie in one task
+    best_first = Window.partitionBy("race_year", "t").orderBy(F.desc_nulls_last("total_points"), F.desc_nulls_last("wins"))
+    ranked = totals.withColumn("rank", F.rank().over(best_first))
     final = latest_per_key(ranked, ["race_year", *group], order="t")
     return final.select("race_year", *group, "total_points", F.col("wins").cast("long").alias("wins"), "rank")
 
