@@ -4,7 +4,7 @@ Every vector gets one long hash string per tree, a bit per random hyperplane.  A
 tree is nothing but the sorted array of these strings, cut into blocks over the
 cluster.  A query descends to the strings that share its longest prefix; all
 trees then ascend together, one bit at a time, until they hold enough
-candidates, a set share of the index.  Candidates are scored exactly.
+candidates, a set share of the index, and of a small index all.  Candidates are scored exactly.
 
 Largest inner products become nearest directions by lifting the stored vectors
 onto a sphere with one more component.  Equal vectors are stored once, with the
@@ -33,6 +33,8 @@ BITS = 63
 LEVELS = 12
 #: Stored entries, and queries, that one block holds at most on average.
 BLOCK_ROWS = 20_000
+#: Entries, counted over all trees, that a query meets at least; smaller indexes are searched whole.
+LEAST_ENTRIES = 6000
 
 
 def usable(vector: Column) -> Column:
@@ -122,7 +124,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, trees: int = 16,
 
     ``vectors`` has vec_id and vector.  Trees ascend until they hold
     ``share`` times the size of the index for a query, counted over all trees
-    (most entries are in several).  Vectors without any clusters need a large
+    (most entries are in several), and never fewer than ``k`` others can need.  Vectors without any clusters need a large
     share; 0.7 finds more than nine in ten of their true neighbours.
     """
     rows = vectors.where(usable(F.col("vector")) & F.col("vec_id").isNotNull())
@@ -139,7 +141,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, trees: int = 16,
 
     index = _entries(stored, size, norm, trees, seed, False).withColumn("query", F.lit(False))
     probes = _entries(asked, size, norm, trees, seed, True).withColumn("query", F.lit(True))
-    probes = probes.join(staged(_depths(index, probes, share * n), "depths"), "id", "left").withColumn("depth", F.coalesce("depth", F.lit(0)))
+    # one tree at least then holds k + 1 different vectors, the query's own among them
+    least = max(share * n, trees * (k + 1), LEAST_ENTRIES)
+    probes = probes.join(staged(_depths(index, probes, least), "depths"), "id", "left").withColumn("depth", F.coalesce("depth", F.lit(0)))
 
     # a block is a prefix of one tree; large ones are dealt out, and queries visit every part they reach
     bits = min(LEVELS, max(0, int(np.ceil(np.log2(max(n, 1) / BLOCK_ROWS)))))
