@@ -45,7 +45,7 @@ FENCES = (
     Fence("symbol_ratio", 4.0, 0.01),
     Fence("capital_ratio", 4.0, 0.03),
     Fence("dup_line_ratio", 4.0, 0.15),
-    Fence("repeat_ratio", 4.0, 0.08),
+    Fence("repeat_ratio", 4.0, 0.04),
     Fence("word_length", 4.0, 0.8),
 )
 

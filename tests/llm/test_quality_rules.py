@@ -56,6 +56,18 @@ def test_thresholds_follow_each_group(spark):
     assert all(got.values())
 
 
+def test_repetition_far_above_the_usual_is_rejected(spark):
+    # Made-up prose; one document says a passage of twelve words twice, 24 of its 100 words.
+    rng = random.Random(2)
+    prose = lambda n: " ".join(f"w{rng.randrange(9000)}" for _ in range(n))
+    passage = prose(12)
+    rows = [(i, prose(100), "en", "web", "", 0) for i in range(320)] + [(900, " ".join([passage, prose(40), passage, prose(36)]), "en", "web", "", 0)]
+    got = {r.doc_id: r for r in quality_rules.judged(spark.createDataFrame(rows, SCHEMA), ["doc_id"]).select("row.doc_id", "n_repeat_words", "base_failed", "kept").collect()}
+    odd = got.pop(900)
+    assert (odd.n_repeat_words, odd.base_failed, odd.kept) == (24, False, False)
+    assert all(r.kept for r in got.values())
+
+
 def test_kept_documents_keep_their_columns_and_empty_tables_pass(spark):
     docs = spark.createDataFrame([(1, " ".join(f"w{i}" for i in range(40)), "en", None, "mine", 7), (2, "short", "en", None, "", 0)], SCHEMA)
     kept = quality_rules.keep_good(docs)
