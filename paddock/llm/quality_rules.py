@@ -5,8 +5,10 @@ than 30 % of its words lie in eight-word passages that it repeats.  The
 remaining rules have no fixed cutoff: each compares a ratio (symbols, capitals,
 repeated lines, ...) with a fence around what is usual for the document's
 language and source.  The fences come from mergeable quantile sketches, one per
-(language, source); groups with few documents use the merged sketch of their
-language, and rare languages the merged sketch of the corpus.
+(language, source).  The fewer documents a group has, the more its fence leans
+on that of its language, and a rare language's on that of the corpus.  The length
+of words says nothing across languages: there a rare language's own fence stands
+wider instead.
 
 Everything is built-in Spark SQL; no Python runs on the executors.
 
@@ -38,6 +40,7 @@ class Fence:
     ratio: str
     reach: float
     least_spread: float
+    across_languages: bool = True
 
 
 #: Ratios in which junk stands far above ordinary text of the same origin.
@@ -46,7 +49,7 @@ FENCES = (
     Fence("capital_ratio", 4.0, 0.03),
     Fence("dup_line_ratio", 4.0, 0.15),
     Fence("repeat_ratio", 4.0, 0.04),
-    Fence("word_length", 4.0, 0.8),
+    Fence("word_length", 4.0, 0.8, across_languages=False),
 )
 
 
@@ -129,14 +132,17 @@ def _with_ratios(frame: DataFrame) -> DataFrame:
     )
 
 
-def _limits(sketch: str, fence: Fence) -> Column:
-    """The fence that a sketch of its ratio gives."""
+def _limits(sketch: str, fence: Fence, widened: Column | float = 1.0) -> Column:
+    """The fence that a sketch of its ratio gives, at ``widened`` times its usual distance."""
     at = F.kll_sketch_get_quantile_double(sketch, F.array(F.lit(0.25), F.lit(0.75)))
-    return at[1] + fence.reach * F.greatest(at[1] - at[0], F.lit(fence.least_spread))
+    return at[1] + F.greatest(at[1] - at[0], F.lit(fence.least_spread)) * fence.reach * widened
 
 
 def thresholds(frame: DataFrame, fences: tuple[Fence, ...], least_rows: int, sketch_size: int) -> DataFrame:
-    """One row of upper limits per (lang, source) from sketches merged upwards where rows are few."""
+    """One row of upper limits per (lang, source).
+
+    A group of n < ``least_rows`` usable documents has a say of n / least_rows in its limits.
+    """
     sketches = staged(
         frame.groupBy("lang", "source").agg(
             F.count(F.when(~F.col("base_failed"), 1)).alias("n"),
@@ -149,16 +155,21 @@ def thresholds(frame: DataFrame, fences: tuple[Fence, ...], least_rows: int, ske
     )
     filled = sketches.where("n > 0")
     merged = [F.kll_merge_agg_double(f.ratio).alias(f.ratio) for f in fences]
-    limits = lambda level: [_limits(f.ratio, f).alias(f"{level}_{f.ratio}") for f in fences]
-    corpus = filled.agg(F.sum("n").alias("n"), *merged).where("n > 0").select(*limits("corpus")).first()
+    say = F.least(F.col("n") / least_rows, F.lit(1.0))
+    blended = lambda own, above, weight: weight * own + (1 - weight) * above
+    corpus = filled.agg(F.sum("n").alias("n"), *merged).where("n > 0").select(*[_limits(f.ratio, f).alias(f.ratio) for f in fences]).first()
+    last = lambda f: F.lit(corpus[f.ratio] if corpus else None).cast("double")
+    in_lang = lambda f: blended(_limits(f.ratio, f), last(f), say) if f.across_languages else _limits(f.ratio, f, 1 / say)
     by_lang = (
         filled.groupBy("lang")
         .agg(F.sum("n").alias("n"), *merged)
-        .where(F.col("n") >= least_rows)
-        .select(F.col("lang").alias("of_lang"), *limits("lang"))
+        .select(F.col("lang").alias("of_lang"), *[in_lang(f).alias(f"lang_{f.ratio}") for f in fences])
     )
-    by_source = filled.where(F.col("n") >= least_rows).select(
-        F.col("lang").alias("its_lang"), F.col("source").alias("its_source"), *limits("source")
+    by_source = filled.select(
+        F.col("lang").alias("its_lang"),
+        F.col("source").alias("its_source"),
+        say.alias("say"),
+        *[_limits(f.ratio, f).alias(f"source_{f.ratio}") for f in fences],
     )
     keys = sketches.select("lang", "source")
     joined = keys.join(by_lang, keys["lang"].eqNullSafe(by_lang["of_lang"]), "left").join(
@@ -166,11 +177,11 @@ def thresholds(frame: DataFrame, fences: tuple[Fence, ...], least_rows: int, ske
         keys["lang"].eqNullSafe(by_source["its_lang"]) & keys["source"].eqNullSafe(by_source["its_source"]),
         "left",
     )
-    last = lambda f: F.lit(corpus[f"corpus_{f.ratio}"] if corpus else None).cast("double")
+    limit = lambda f: blended(F.col(f"source_{f.ratio}"), F.col(f"lang_{f.ratio}"), F.col("say"))
     return joined.select(
         keys["lang"].alias("limit_lang"),
         keys["source"].alias("limit_source"),
-        *[F.coalesce(f"source_{f.ratio}", f"lang_{f.ratio}", last(f)).alias(f"max_{f.ratio}") for f in fences],
+        *[F.coalesce(limit(f), f"lang_{f.ratio}", last(f)).alias(f"max_{f.ratio}") for f in fences],
     )
 
 

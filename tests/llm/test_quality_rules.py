@@ -68,6 +68,19 @@ def test_repetition_far_above_the_usual_is_rejected(spark):
     assert all(r.kept for r in got.values())
 
 
+def test_rare_languages_keep_their_long_words(spark):
+    # Made-up texts: a common language of short words, and a rare one that writes few spaces.
+    rng = random.Random(3)
+    prose = lambda letters, low, high: " ".join("".join(rng.choices(letters, k=rng.randint(low, high))) for _ in range(50))
+    rows = [(i, prose("aeinrst", 2, 8), "en", "web", "", 0) for i in range(600)]
+    rows += [(1000 + i, prose("กขคงจ", 8, 30), "th", f"src{i % 3}", "", 0) for i in range(30)]
+    rows += [(2000, prose("กขคงจ", 8, 30).replace(" ", " ###### "), "th", "src0", "", 0)]
+    rows += [(2001, prose("aeinrst", 30, 40), "en", "web", "", 0)]
+    got = {r.doc_id: r.kept for r in quality_rules.judged(spark.createDataFrame(rows, SCHEMA), ["doc_id"]).select("row.doc_id", "kept").collect()}
+    assert not got.pop(2000) and not got.pop(2001)
+    assert all(got.values())
+
+
 def test_kept_documents_keep_their_columns_and_empty_tables_pass(spark):
     docs = spark.createDataFrame([(1, " ".join(f"w{i}" for i in range(40)), "en", None, "mine", 7), (2, "short", "en", None, "", 0)], SCHEMA)
     kept = quality_rules.keep_good(docs)
