@@ -4,21 +4,23 @@ Every language gets a codeword of bits.  One binary classifier per bit reads the
 character trigrams of a text and predicts that bit; the text gets the language
 whose codeword costs least against all predictions, where bits that are
 predicted reliably weigh more.  A single wrong bit therefore does not change
-the answer, and a small gap to the runner-up marks an ambiguous text.
+the answer, and a small gap to the runner-up marks an ambiguous text.  A text
+that is ambiguous, or far from every codeword, is in none of the languages,
+unless it is too short to tell.
 
 The classifiers are fitted on a bounded sample (``max_rows``) of labelled
 documents; counting trigrams, for fitting and for prediction, runs on the
 executors over whole texts.
 
 Defined results: a null text, or one without a letter, is ``und`` with score 0;
-repeated rows get equal answers; with no labelled rows every text is ``und``;
-an empty table gives an empty result; extra columns are carried along.
+repeated rows get equal answers; with no labelled rows every text is ``und``,
+and filtering keeps every text with a letter; an empty table gives an empty result; extra columns are carried along.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -31,7 +33,12 @@ from paddock.llm.staging import table
 UNKNOWN = "und"
 BUCKETS = 4096
 CHUNK = 256
-PREDICTION = "lang_pred string, score double, ambiguous boolean"
+PREDICTION = "lang_pred string, score double, ambiguous boolean, identified boolean"
+#: A text is in a known language from this gap to the runner-up on, and up to this
+#: loss to the nearest codeword (a text that says nothing about any bit has loss 1).
+LEAST_GAP, MOST_LOSS = 0.2, 0.8
+#: Characters below which a text is too short to be told from the known languages, and stays.
+SHORT = 20
 
 
 def trigram_counts(text: str) -> np.ndarray:
@@ -68,17 +75,31 @@ class Codebook:
     codes: np.ndarray
     weights: np.ndarray
     trust: np.ndarray
+    least_gap: float = 0.0
+    most_loss: float = np.inf
 
-    def predict(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Index of the language, probability, and gap to the runner-up, per text."""
-        bits = unit_rows(np.stack([trigram_counts(t) for t in texts])) @ self.weights
+    def predict(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The decoded classifier outputs of each text."""
+        return self.decode(unit_rows(np.stack([trigram_counts(t) for t in texts])) @ self.weights)
+
+    def decode(self, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Index of the language, probability, gap to the runner-up, and loss to the nearest codeword, per row."""
         margins = bits[:, None, :] * self.codes[None, :, :]
         loss = np.square(np.maximum(0, 1 - margins)) @ self.trust
         odds = np.exp(-8 * (loss - loss.min(axis=1, keepdims=True)))
         share = odds / odds.sum(axis=1, keepdims=True)
         ranked = np.sort(share, axis=1)
         gap = ranked[:, -1] - (ranked[:, -2] if len(self.languages) > 1 else 0)
-        return share.argmax(axis=1), ranked[:, -1], gap
+        return share.argmax(axis=1), ranked[:, -1], gap, loss.min(axis=1)
+
+    def fitted_limits(self, bits: np.ndarray, truth: np.ndarray) -> Codebook:
+        """This codebook with limits that accept 99 in 100 of the held-out rows it gets right."""
+        best, _, gap, loss = self.decode(bits)
+        right = best == truth
+        if not right.any():
+            return self
+        least, most = np.quantile(gap[right], 0.01), np.quantile(loss[right], 0.99)
+        return replace(self, least_gap=min(LEAST_GAP, float(least)), most_loss=max(MOST_LOSS, float(most)))
 
 
 def _ridge(gram: np.ndarray, y: np.ndarray, penalty: float) -> np.ndarray:
@@ -91,7 +112,7 @@ def fit(labelled: DataFrame, max_rows: int = 3000, penalty: float = 0.1) -> Code
     """Fit one classifier per code bit on at most ``max_rows`` rows, spread evenly over the languages.
 
     ``labelled`` has doc_id, text and lang.  The rows are chosen by a hash of
-    doc_id; a fifth of them sets the trust in each bit.
+    doc_id; a fifth of them sets the trust in each bit and the limits for rejecting a text.
     """
     known = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", "lang")
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
@@ -115,7 +136,8 @@ def fit(labelled: DataFrame, max_rows: int = 3000, penalty: float = 0.1) -> Code
     for i, r in enumerate(rows):
         x[i] = np.frombuffer(r["trigrams"], np.float16)
     codes = codewords(len(languages))
-    y = codes[[languages.index(r["lang"]) for r in rows]]
+    truth = np.array([languages.index(r["lang"]) for r in rows])
+    y = codes[truth]
     del rows
     gram = x @ x.T
     check = np.arange(len(x)) % 5 == 0
@@ -124,32 +146,38 @@ def fit(labelled: DataFrame, max_rows: int = 3000, penalty: float = 0.1) -> Code
     trial = gram[np.ix_(check, ~check)] @ _ridge(gram[np.ix_(~check, ~check)], y[~check], penalty)
     wrong = (np.sign(trial) != y[check]).mean(axis=0) if check.any() else np.zeros(codes.shape[1])
     trust = np.log((1.01 - wrong) / (wrong + 0.01)).clip(0.05)
-    return Codebook(languages, codes, x.T @ _ridge(gram, y, penalty), (trust / trust.sum()).astype(np.float32))
+    model = Codebook(languages, codes, x.T @ _ridge(gram, y, penalty), (trust / trust.sum()).astype(np.float32))
+    return model.fitted_limits(trial, truth[check]) if check.any() else model
 
 
-def predicted(model: Codebook | None, text: Column, least_gap: float = 0.2) -> Column:
-    """A struct of lang_pred, score and ambiguous for a text column."""
+def predicted(model: Codebook | None, text: Column, least_gap: float = LEAST_GAP) -> Column:
+    """A struct of lang_pred, score, ambiguous and identified for a text column."""
 
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             lang, score, unsure = [UNKNOWN] * len(texts), np.zeros(len(texts)), np.ones(len(texts), bool)
+            sure = np.zeros(len(texts), bool)
             lettered = [i for i, t in enumerate(texts) if t and any(map(str.isalpha, t))] if model else []
             for start in range(0, len(lettered), CHUNK):
                 chosen = lettered[start : start + CHUNK]
-                best, share, gap = model.predict([texts.iat[i] for i in chosen])
+                best, share, gap, loss = model.predict([texts.iat[i] for i in chosen])
                 score[chosen], unsure[chosen] = share, gap < least_gap
+                sure[chosen] = (gap >= model.least_gap) & (loss <= model.most_loss) | [len(texts.iat[i]) < SHORT for i in chosen]
                 for i, k in zip(chosen, best):
                     lang[i] = model.languages[k]
-            yield pd.DataFrame({"lang_pred": lang, "score": score, "ambiguous": unsure})
+            yield pd.DataFrame({"lang_pred": lang, "score": score, "ambiguous": unsure, "identified": sure})
 
     predict.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
     return F.pandas_udf(predict, PREDICTION)(text)
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """The documents written in some known language; texts without a language go."""
-    verdict = predicted(fit(docs), docs["text"])["lang_pred"]
-    return docs.where(verdict != UNKNOWN)
+    """The documents written in one of the languages that the labels name.
+
+    Without any labels nothing tells the languages apart; then every text with a letter stays.
+    """
+    model = fit(docs)
+    return docs.where(docs["text"].rlike("\\p{L}") if model is None else predicted(model, docs["text"])["identified"])
 
 
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -45,6 +45,19 @@ def test_texts_without_letters_or_labels(spark):
     assert language_id.keep_identified(spark.createDataFrame(list(sentences(50, 4)) + rows, SCHEMA)).count() == 52
 
 
+def test_filter_rejects_other_languages_and_needs_no_labels(spark):
+    # Made up: letters in an order and a script that none of the labelled languages has.
+    rng = random.Random(6)
+    strange = ["".join(rng.choices("ωψχφυτσρπξν ", k=200)), "".join(rng.choices("zqxwjvfyhg ", k=200))]
+    clean = list(sentences(300, 5))
+    docs = spark.createDataFrame(clean + [(i, t, None, "") for i, t in enumerate(strange)], SCHEMA)
+    kept = {r.doc_id for r in language_id.keep_identified(docs).collect()}
+    assert not kept & {0, 1}
+    assert len(kept) >= 0.98 * len(clean)
+    unlabelled = spark.createDataFrame([(i, t, None, "") for i, t, *_ in clean[:20]] + [(0, "12 -- 7!", None, ""), (1, None, None, "")], SCHEMA)
+    assert {r.doc_id for r in language_id.keep_identified(unlabelled).collect()} == {i for i, *_ in clean[:20]}
+
+
 def test_codewords_lie_apart():
     for n in (1, 2, 3, 4, 6, 9, 40):
         codes = language_id.codewords(n)
