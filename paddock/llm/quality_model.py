@@ -137,13 +137,15 @@ def boost(x: np.ndarray, y: np.ndarray, bins: int = 32, rounds: int = 200, pairs
 def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000) -> AdditiveModel | None:
     """Fit on at most ``max_rows`` labelled documents, chosen by a hash of doc_id.
 
-    ``labels`` has doc_id and label (0 or 1).
+    ``labels`` has doc_id and label (0 or 1).  Of rows that share a doc_id one counts, chosen by a hash of its text.
     """
     known = labels.where("label IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("label").alias("label"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     counted = F.pandas_udf(lambda texts: texts.map(lambda t: features(t or "")), "array<double>")
     # the sample has max_rows rows of two numbers at most
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "label", counted("text").alias("x"))
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    sample = sample.groupBy("doc_id", "label").agg(F.min_by("text", F.xxhash64("text")).alias("text"))
+    rows = sample.select("doc_id", "label", counted("text").alias("x"))
     rows = sorted(rows.collect(), key=lambda r: (r["doc_id"], r["x"]))
     return boost(np.array([r["x"] for r in rows]), np.array([r["label"] for r in rows], float)) if rows else None
 

@@ -34,6 +34,15 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert quality_model.fit(docs, labels.limit(0)) is None
 
 
+def test_rows_that_share_a_doc_id_count_once(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(quality_model, "boost", lambda x, y: seen.append((len(x), y.tolist())))
+    rows = [(1, f"copy {i % 7}", "", "") for i in range(500)] + [(2, "two", "", ""), (3, None, "", "")]
+    labels = spark.createDataFrame([(1, 1), (2, 0), (3, 0)], "doc_id long, label int")
+    quality_model.fit(spark.createDataFrame(rows, SCHEMA), labels)
+    assert seen == [(3, [1.0, 0.0, 0.0])]
+
+
 def test_pairs_learn_what_single_features_cannot():
     rng = np.random.default_rng(5)
     x = rng.random((4000, 3))
