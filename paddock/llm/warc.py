@@ -1,7 +1,7 @@
 """WARC archives: a writer that stores equal payloads once, and a reader that salvages damaged files.
 
 Every record is a gzip member of its own.  The reader checks each record's
-member checksum, length and payload digest.  Where a check fails it searches for
+member checksum, length and, where it knows the algorithm, payload digest.  Where a check fails it searches for
 the next valid member or version line, goes on from there, and reports the bytes
 between as a gap, so one damaged record never costs the ones behind it.
 
@@ -13,6 +13,7 @@ gives an empty result; extra columns do not matter.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import uuid
@@ -29,6 +30,7 @@ from paddock.llm.staging import staged, table
 ARCHIVE_BYTES = 256 * 2**20
 LEAST_SHARED = 100
 CHUNK = 2**20
+DIGESTS = ("md5", "sha1", "sha256", "sha384", "sha512")
 GZIP, PLAIN = b"\x1f\x8b\x08", b"WARC/1."
 RECORDS = (
     "archive string, start long, size long, problem string, record_type string, page_id long, url string, "
@@ -127,6 +129,16 @@ def _unpacked(file, start: int) -> tuple[bytes, int]:
     return data[:end], start + end
 
 
+def _digest_fits(payload: bytes, label: str) -> bool:
+    """Whether a payload has the labelled digest, in hex or base32; true for algorithms not in DIGESTS."""
+    name, _, value = label.partition(":")
+    name = name.strip().lower().replace("-", "")
+    if name not in DIGESTS:
+        return True
+    digest = hashlib.new(name, payload).digest()
+    return value.strip().lower().rstrip("=") in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("="))
+
+
 def _parsed(text: bytes) -> dict:
     """The fields of a record that passes all checks."""
     head, _, rest = text.partition(b"\r\n\r\n")
@@ -136,17 +148,17 @@ def _parsed(text: bytes) -> dict:
     if not head.startswith(PLAIN) or not length.isdecimal() or len(rest) != int(length) + 4 or rest[-4:] != b"\r\n\r\n":
         raise Damaged("length does not match")
     http, _, payload = rest[:-4].partition(b"\r\n\r\n")
-    kind, digest = fields.get("warc-type"), fields.get("warc-payload-digest", "").removeprefix("sha256:")
+    kind, digest = fields.get("warc-type"), fields.get("warc-payload-digest", "")
     size = len(payload)
     if kind == "revisit":
         full = re.search(rb"(?i)\r\ncontent-length: *(\d+)", http)
         size, payload = int(full[1]) if full else None, None
-    elif digest and hashlib.sha256(payload).hexdigest() != digest:
+    elif not _digest_fits(payload, digest):
         raise Damaged("payload digest does not match")
     page = lambda name: int(m[1]) if (m := re.fullmatch(r"<urn:page:(-?\d+)>", fields.get(name, ""))) else None
     url = fields.get("warc-target-uri")
     url = url and re.sub(r"%([01][0-9A-F]|20|25)", lambda m: chr(int(m[1], 16)), url)
-    return {"record_type": kind, "page_id": page("warc-record-id"), "url": url, "payload_bytes": size, "payload_digest": digest, "refers_to": page("warc-refers-to"), "payload": payload}
+    return {"record_type": kind, "page_id": page("warc-record-id"), "url": url, "payload_bytes": size, "payload_digest": digest.removeprefix("sha256:"), "refers_to": page("warc-refers-to"), "payload": payload}
 
 
 def _next_start(file, at: int) -> int:

@@ -1,5 +1,6 @@
 """WARC round trip, stored-once payloads, and salvage of damaged archives."""
 
+import base64
 import gzip
 import hashlib
 import io
@@ -50,3 +51,17 @@ def test_salvage_loses_only_the_damaged_records():
         assert [r["start"] for r in rows] == [0, *(r["start"] + r["size"] for r in rows[:-1])]
         assert rows[-1]["start"] + rows[-1]["size"] == len(data)
         assert sum("problem" in r for r in rows) == 5
+
+
+def test_digests_of_other_writers():
+    payload = b"<p>page</p>"
+    sha1 = base64.b32encode(hashlib.sha1(payload).digest())
+    own = b"sha256:" + hashlib.sha256(payload).hexdigest().encode()
+    plain = gzip.decompress(warc.record(1, "u", payload, own[7:].decode(), None))
+    # The third digest is wrong on purpose.
+    labels = [b"sha1:" + sha1, b"SHA-1:" + hashlib.sha1(payload).hexdigest().encode(), b"sha1:" + sha1[::-1], b"blake9:abc", own]
+    found = []
+    for label in labels:
+        data = gzip.compress(plain.replace(own, label))
+        found.append([r.get("problem") for r in warc.salvage(io.BytesIO(data), len(data))])
+    assert found == [[None], [None], ["payload digest does not match"], [None], [None]]
