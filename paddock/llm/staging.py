@@ -2,23 +2,44 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.config import work_dir
+from paddock.sinks.parquet_tables import remove_own
+
+#: Folders written in each open ``scratch`` block, innermost last.
+_open: list[list[str]] = []
 
 
-def staged(frame: DataFrame, name: str) -> DataFrame:
+def staged(frame: DataFrame, name: str, keep: bool = False) -> DataFrame:
     """Write ``frame`` as Parquet under the session's shared checkpoint folder and read it back.
 
     The files survive lost executors, cut the lineage, and give the planner the
     true size of the table, so it broadcasts the table only when it is small.
+    Inside a ``scratch`` block they last until its end, with ``keep`` beyond it.
     """
     spark = frame.sparkSession
     path = work_dir(spark, name)
+    if _open and not keep:
+        _open[-1].append(path)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables staged inside this block at its end, but for those staged with ``keep``."""
+    _open.append([])
+    try:
+        yield
+    finally:
+        for path in _open.pop():
+            remove_own(spark, path)
+
+
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """One input table of a corpus folder."""
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
