@@ -10,8 +10,12 @@ from paddock.llm.staging import staged
 
 
 def sliced(rows: DataFrame, order: list[str], name: str) -> DataFrame:
-    """The rows in slices of that order, nulls first: rows of a lower ``slice`` come first."""
-    return staged(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()), name)
+    """The rows in slices of that order, nulls first: rows of a lower ``slice`` come first.
+
+    The rows are written first, because finding the ranges reads them once more.
+    """
+    ranges = staged(rows, f"{name}-unordered").repartitionByRange(*order)
+    return staged(ranges.withColumn("slice", F.spark_partition_id()), name)
 
 
 def running(rows: DataFrame, group: list[str], order: list[str], values: dict[str, Column], fold=F.sum, backwards: bool = False) -> DataFrame:
