@@ -8,6 +8,8 @@ per-delivery jobs carry on from the next delivery.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import functions as F
 
 from paddock import feeds
@@ -41,15 +43,24 @@ def backfill_presentation(warehouse: Warehouse, replay: Replay) -> None:
     tables.write(scored, warehouse.path("presentation", "calculated_race_results"), ["race_bucket"])
 
 
-def backfill(warehouse: Warehouse, through: str | None, presentation: bool = True) -> list[str]:
-    """Write every table as deliveries up to ``through`` leave it; returns those deliveries.
+def backfill(
+    warehouse: Warehouse, through: str | None = None, presentation: bool = True, without: Iterable[str] = (), whole_batches: bool = False
+) -> list[str]:
+    """Write every table as deliveries up to ``through`` (default: all) leave it; returns those deliveries.
 
-    ``through=None`` backfills nothing when no delivery precedes the next one.
+    ``without`` leaves deliveries out.  With ``whole_batches`` the presentation
+    tables also skip deliveries in which a feed failed to load, as
+    ``process_batch`` does.
     """
-    replay = Replay(warehouse.spark, warehouse.source_dir, through=through, data_source=warehouse.data_source)
-    if not replay.dates:
+
+    def replay(skipped: Iterable[str]) -> Replay:
+        return Replay(warehouse.spark, warehouse.source_dir, through, warehouse.data_source, warehouse.landing_root, skipped)
+
+    loaded = replay(without)
+    if not loaded.dates:
         return []
-    backfill_processed(warehouse, replay)
+    backfill_processed(warehouse, loaded)
     if presentation:
-        backfill_presentation(warehouse, replay)
-    return replay.dates
+        failed = loaded.failed_dates() if whole_batches else []
+        backfill_presentation(warehouse, replay([*without, *failed]) if failed else loaded)
+    return loaded.dates

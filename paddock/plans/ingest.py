@@ -85,6 +85,13 @@ def conflicting_deliveries(spec: FeedSpec, rows: DataFrame) -> DataFrame:
     )
 
 
+def conflicting_dates(spec: FeedSpec, rows: DataFrame) -> DataFrame:
+    """As ``conflicting_deliveries``, for rows that may repeat: only a hash of each row is compared."""
+    content = F.xxhash64(*rows.columns)
+    keyed = rows.groupBy(*spec.merge_key, "file_date").agg(F.min(content).alias("low"), F.max(content).alias("high"))
+    return keyed.filter("low <> high").select("file_date").distinct()
+
+
 def prepare_delivery_rows(spec: FeedSpec, rows: DataFrame, cluster: tuple[str, ...] = ()) -> DataFrame:
     """Per-delivery load rules for a fact, applied to one or many deliveries at once.
 

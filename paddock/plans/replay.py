@@ -1,29 +1,43 @@
 """Every table as it stands after a run of deliveries, computed in one pass.
 
 ``Replay`` reads the archived feeds (one Parquet dataset per feed, every
-delivery tagged with ``file_date``) and builds the processed and presentation
-tables that loading the deliveries one by one, in date order, would leave.
+delivery tagged with ``file_date``) or a landing zone of dated folders, and
+builds the processed and presentation tables that loading the deliveries one by
+one, in date order, would leave.
 It writes no tables (only Spark checkpoints under the checkpoint folder); the
 stored, per-delivery jobs live in ``paddock.jobs``.
 """
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Iterable
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paddock import config, feeds
-from paddock.feeds import DEFAULT_DATA_SOURCE
+from paddock.feeds import DEFAULT_DATA_SOURCE, FeedSpec
 from paddock.plans import ingest, presentation
-from paddock.sources.feeds import delivery, delivery_dates, read_feed_table, up_to
+from paddock.sources.feeds import delivery, delivery_dates, landed_dates, read_feed_table, read_landed_feed, read_landing, up_to
 
 
 class Replay:
-    def __init__(self, spark: SparkSession, source_dir: str, through: str | None = None, data_source: str = DEFAULT_DATA_SOURCE):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source_dir: str | None,
+        through: str | None = None,
+        data_source: str = DEFAULT_DATA_SOURCE,
+        landing_root: str | None = None,
+        without: Iterable[str] = (),
+    ):
+        """``without`` names deliveries to leave out, as if they had never arrived."""
         self.spark = config.prepare(spark)
         self.source_dir = source_dir
+        self.landing_root = landing_root
         self.data_source = data_source
+        self.without = frozenset(without)
         self._through = through
         self._raw: dict[str, DataFrame] = {}
         self._feed_dates: dict[str, list[str]] = {}
@@ -31,20 +45,29 @@ class Replay:
     def raw(self, feed: str) -> DataFrame:
         """All deliveries of a feed; the scan is set up once per replay."""
         if feed not in self._raw:
-            self._raw[feed] = read_feed_table(self.spark, self.source_dir, feeds.BY_NAME[feed])
+            if self.landing_root is None:
+                rows = read_feed_table(self.spark, self.source_dir, feeds.BY_NAME[feed])
+            else:
+                rows = read_landed_feed(self.spark, self.landing_root, feeds.BY_NAME[feed])
+            self._raw[feed] = rows.filter(~F.col("file_date").isin(*self.without)) if self.without else rows
         return self._raw[feed]
 
+    def _dates_of(self, specs: tuple[FeedSpec, ...]) -> list[str]:
+        if self.landing_root is None:
+            every = delivery_dates(self.spark, self.source_dir, specs)
+        else:
+            every = landed_dates(self.spark, self.landing_root, specs)
+        return [d for d in every if d not in self.without and (self._through is None or d <= self._through)]
+
     @cached_property
     def dates(self) -> list[str]:
         """Deliveries included, in date order."""
-        every = delivery_dates(self.spark, self.source_dir, feeds.ALL_FEEDS)
-        return [d for d in every if self._through is None or d <= self._through]
+        return self._dates_of(feeds.ALL_FEEDS)
 
     def feed_dates(self, feed: str) -> list[str]:
         """Included deliveries that hold rows of one feed, in date order; reads no other feed."""
         if feed not in self._feed_dates:
-            every = delivery_dates(self.spark, self.source_dir, (feeds.BY_NAME[feed],))
-            self._feed_dates[feed] = [d for d in every if self._through is None or d <= self._through]
+            self._feed_dates[feed] = self._dates_of((feeds.BY_NAME[feed],))
         return self._feed_dates[feed]
 
     @property
@@ -54,10 +77,17 @@ class Replay:
     # processed zone -------------------------------------------------------
 
     def dimension(self, feed: str, file_date: str | None = None) -> DataFrame:
-        """The processed dimension loaded from ``file_date`` (default: its last delivery)."""
+        """The processed dimension loaded from ``file_date`` (default: the last delivery).
+
+        In an archive, a delivery without rows of the feed brings an empty
+        snapshot; in a landing zone, a delivery without the feed's file brings none.
+        """
         spec = feeds.BY_NAME[feed]
+        if self.landing_root is None:
+            return ingest.dimension_snapshot(spec, delivery(self.raw(feed), file_date or self.through), self.data_source)
         date = file_date or max(self.feed_dates(feed), default=None)
-        return ingest.dimension_snapshot(spec, delivery(self.raw(feed), date), self.data_source)
+        rows = self.raw(feed).limit(0) if date is None else read_landing(self.spark, self.landing_root, date, spec)
+        return ingest.dimension_snapshot(spec, rows, self.data_source)
 
     def dimension_rows(self, feed: str) -> DataFrame:
         """Every included delivery's snapshot of a dimension, tagged by ``file_date``."""
@@ -77,6 +107,18 @@ class Replay:
     def quarantine(self, feed: str) -> DataFrame:
         return ingest.quarantined_rows(feeds.BY_NAME[feed], self.raw(feed), self._through, self.data_source)
 
+    def failed_dates(self) -> list[str]:
+        """Deliveries in which a feed fails to load: it holds different rows for one key.
+
+        At most one short text per delivery comes back.
+        """
+        failed = []
+        for spec in (s for s in feeds.FACTS if s.reject_conflicts):
+            rows = ingest.processed_rows(spec, up_to(self.raw(spec.name), self._through), self.data_source)
+            loadable, _ = ingest.split_null_keys(spec, rows)
+            failed.append(ingest.conflicting_dates(spec, loadable))
+        return sorted(r.file_date for r in reduce(DataFrame.union, failed).distinct().collect())
+
     # presentation zone ----------------------------------------------------
 
     def race_result_rows(self) -> DataFrame:

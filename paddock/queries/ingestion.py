@@ -9,6 +9,8 @@ and then apply the delivery with the per-delivery job.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +19,11 @@ from paddock.feeds import DEFAULT_DATA_SOURCE
 from paddock.jobs import backfill as bf
 from paddock.jobs.rebuild import rebuild_from_batches as rebuild_job
 from paddock.jobs.warehouse import Warehouse
+from paddock.jobs.withdraw import withdraw_delivery as withdraw_job
 from paddock.plans import ingest
 from paddock.plans.replay import Replay
 from paddock.queries import replay_sql
+from paddock.queries.checks import column_profile
 from paddock.sources.feeds import delivery, delivery_dates, read_feed_table
 
 
@@ -95,13 +99,13 @@ def ingest_qualifying(spark: SparkSession, source_dir: str, through: str | None
     return _ingest_fact(spark, source_dir, "qualifying", through, data_source)
 
 
-def _prepared(spark: SparkSession, source_dir: str, name: str, file_date: str | None, data_source: str, presentation: bool):
+def _prepared(spark: SparkSession, source_dir: str, name: str, file_date: str | None, data_source: str, presentation: bool, whole_batches: bool = False):
     dates = _dates(spark, source_dir)
     date = file_date or dates[-1]
     wh = _warehouse(spark, source_dir, name, data_source)
     previous = _before(dates, date)
     if previous is not None:
-        bf.backfill(wh, previous, presentation=presentation)
+        bf.backfill(wh, previous, presentation=presentation, whole_batches=whole_batches)
     return wh, date
 
 
@@ -122,7 +126,7 @@ def transform_delivery(spark: SparkSession, source_dir: str, file_date: str | No
 
 def process_batch(spark: SparkSession, source_dir: str, file_date: str | None = None, data_source: str = DEFAULT_DATA_SOURCE) -> DataFrame:
     """Apply one delivery end to end; row count per processed and presentation table."""
-    wh, date = _prepared(spark, source_dir, "process-batch", file_date, data_source, presentation=True)
+    wh, date = _prepared(spark, source_dir, "process-batch", file_date, data_source, presentation=True, whole_batches=True)
     wh.process_batch(date)
     return wh.all_counts()
 
@@ -133,6 +137,23 @@ def rebuild_from_batches(spark: SparkSession, source_dir: str, data_source: str
     return rebuild_job(spark, root, source_dir=source_dir, data_source=data_source)
 
 
+def withdraw_delivery(
+    spark: SparkSession, source_dir: str, file_date: str = "2021-04-18", data_source: str = DEFAULT_DATA_SOURCE
+) -> DataFrame:
+    """Withdraw one delivery after all have been processed; per table, rows before and after and what changed."""
+    wh = _warehouse(spark, source_dir, "withdraw", data_source)
+    bf.backfill(wh, whole_batches=True)
+    return withdraw_job(spark, wh.root, source_dir, file_date, data_source)
+
+
+def load_landing_zone(spark: SparkSession, landing_root: str, data_source: str = DEFAULT_DATA_SOURCE) -> DataFrame:
+    """Load every dated folder of delivered CSV and JSON files; a profile of each stored column."""
+    wh = Warehouse(spark, config.work_dir(spark, "landed"), landing_root=landing_root, data_source=data_source)
+    bf.backfill(wh, presentation=False)
+    profiles = [column_profile(spec.name, wh.read("processed", spec.name).drop("ingestion_date")) for spec in feeds.ALL_FEEDS if wh.exists("processed", spec.name)]
+    return reduce(DataFrame.union, profiles)
+
+
 #: Catalog database holding the raw copies of the feeds.
 RAW_DATABASE = "f1_raw"
 

@@ -65,19 +65,43 @@ def delivery_dates(spark: SparkSession, source_dir: str, feeds: tuple[FeedSpec,
     return sorted(r.file_date for r in union.distinct().collect() if r.file_date is not None)
 
 
+#: CSV as it is delivered: quotes are doubled inside quoted values, which may hold line breaks.
+CSV_OPTIONS = {"quote": '"', "escape": '"', "multiLine": "true"}
+#: Delivery folders of a landing zone, ``yyyy-MM-dd``.
+DATE_FOLDERS = "-".join(["[0-9]" * 4, "[0-9]" * 2, "[0-9]" * 2])
+
+
+def _read_files(spark: SparkSession, path: str, spec: FeedSpec) -> DataFrame:
+    """The files of one feed in their delivered format, with the declared schema."""
+    reader = spark.read.schema(declared_schema(spec))
+    if spec.file_format in ("csv", "csv_folder"):
+        return reader.options(**CSV_OPTIONS).option("header", spec.file_format == "csv").csv(path)
+    if spec.file_format == "json_lines":
+        return reader.json(path)
+    if spec.file_format in ("json_multiline", "json_folder"):
+        return reader.option("multiLine", True).json(path)
+    raise ValueError(f"unknown file format {spec.file_format!r}")
+
+
 def read_landing(spark: SparkSession, landing_root: str, file_date: str, spec: FeedSpec) -> DataFrame:
     """One delivery of one feed from ``<landing_root>/<file_date>/``, in its delivered format."""
     path = os.path.join(landing_root, file_date, spec.file_name)
-    schema = declared_schema(spec)
-    reader = spark.read.schema(schema)
-    if spec.file_format == "csv":
-        frame = reader.option("header", True).csv(path)
-    elif spec.file_format == "csv_folder":
-        frame = reader.csv(path)
-    elif spec.file_format == "json_lines":
-        frame = reader.json(path)
-    elif spec.file_format in ("json_multiline", "json_folder"):
-        frame = reader.option("multiLine", True).json(path)
-    else:
-        raise ValueError(f"unknown file format {spec.file_format!r}")
-    return frame.withColumn("file_date", F.lit(file_date))
+    return _read_files(spark, path, spec).withColumn("file_date", F.lit(file_date))
+
+
+def read_landed_feed(spark: SparkSession, landing_root: str, spec: FeedSpec) -> DataFrame:
+    """All deliveries of one feed in one scan; ``file_date`` is the name of the delivery folder."""
+    rows = _read_files(spark, os.path.join(landing_root, DATE_FOLDERS, spec.file_name), spec)
+    folder = F.regexp_extract(F.col("_metadata.file_path"), rf".*/(\d{{4}}-\d{{2}}-\d{{2}})/{spec.file_name}", 1)
+    return rows.select("*", folder.alias("file_date"))
+
+
+def landed_dates(spark: SparkSession, landing_root: str, feeds: tuple[FeedSpec, ...]) -> list[str]:
+    """Sorted dates of the delivery folders that hold a file of any of the feeds."""
+    jvm = spark.sparkContext._jvm
+    found = set()
+    for spec in feeds:
+        pattern = jvm.org.apache.hadoop.fs.Path(os.path.join(landing_root, DATE_FOLDERS, spec.file_name))
+        files = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+        found.update(f.getPath().getParent().getName() for f in files or [])
+    return sorted(found)
