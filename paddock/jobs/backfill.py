@@ -33,12 +33,17 @@ def backfill_processed(warehouse: Warehouse, replay: Replay, feed_names: tuple[s
             warehouse.quarantine(spec, replay.quarantine(name))
 
 
-def backfill_presentation(warehouse: Warehouse, replay: Replay) -> None:
+def backfill_race_results(warehouse: Warehouse, replay: Replay) -> None:
+    """race_results with its index of seasons, and both standings."""
     tables.write(replay.race_results(), warehouse.path("presentation", "race_results"), ["race_year"])
     seasons = warehouse.read("presentation", "race_results").select("race_id", "race_year").distinct()
     tables.write(seasons, warehouse.path("presentation", RACE_SEASONS))
     tables.write(replay.driver_standings(), warehouse.path("presentation", "driver_standings"), ["race_year"])
     tables.write(replay.constructor_standings(), warehouse.path("presentation", "constructor_standings"), ["race_year"])
+
+
+def backfill_presentation(warehouse: Warehouse, replay: Replay) -> None:
+    backfill_race_results(warehouse, replay)
     scored = replay.calculated_race_results().withColumn("race_bucket", race_bucket(F.col("race_id"), warehouse.bucket_width))
     tables.write(scored, warehouse.path("presentation", "calculated_race_results"), ["race_bucket"])
 

@@ -66,6 +66,7 @@ class Warehouse:
         self.bucket_width = bucket_width
         self._feed_tables: dict[str, DataFrame] = {}
         self._arrived: dict[str, bool] = {}
+        self._result_buckets: dict[str, list[int]] = {}
 
     # locations -------------------------------------------------------------
 
@@ -196,24 +197,46 @@ class Warehouse:
     # presentation ------------------------------------------------------------
 
     def _processed_delivery_results(self, file_date: str) -> DataFrame:
-        results = self.read("processed", "results").filter(F.col("file_date") == file_date)
-        return ingest.keep_lowest_id(feeds.RESULTS, results)
+        """The stored results that delivery ``file_date`` brought, read from the buckets of its races only."""
+        if file_date not in self._result_buckets:
+            races = self.raw_delivery(feeds.RESULTS, file_date).select(race_bucket(F.col("raceId"), self.bucket_width).alias("b"))
+            # bounded by the number of buckets, which are folders
+            self._result_buckets[file_date] = [row.b for row in races.distinct().collect() if row.b is not None]
+        results = tables.read(self.spark, self.path("processed", "results"))
+        mine = F.col("race_bucket").isin(*self._result_buckets[file_date]) & (F.col("file_date") == file_date)
+        return ingest.keep_lowest_id(feeds.RESULTS, results.filter(mine).drop("race_bucket"))
+
+    def transform_race_results(self, file_date: str) -> list[int]:
+        """Merge delivery ``file_date``'s joined results into race_results; returns their seasons."""
+        return self.merge_race_results(self._joined_results(file_date))
+
+    def _joined_results(self, file_date: str) -> DataFrame:
+        return presentation.race_result_rows(
+            self._processed_delivery_results(file_date),
+            self.read("processed", "races"),
+            self.read("processed", "circuits"),
+            self.read("processed", "drivers"),
+            self.read("processed", "constructors"),
+        )
 
-    def transform_race_results(self, file_date: str) -> DataFrame:
-        """Merge delivery ``file_date``'s joined results into race_results; returns them.
+    def merge_race_results(self, rows: DataFrame) -> list[int]:
+        """Upsert race_results rows by race and driver; returns the seasons they lie in.
 
         race_results is split by season, which is not part of its key, so the
         seasons already holding the incoming races are rewritten too.  They
         come from a small index of (race, season) pairs kept beside the table
         (one row per race and season, never the result rows themselves).
         """
-        rows = presentation.race_result_rows(
-            self._processed_delivery_results(file_date),
-            self.read("processed", "races"),
-            self.read("processed", "circuits"),
-            self.read("processed", "drivers"),
-            self.read("processed", "constructors"),
-        )
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            seasons = [row.race_year for row in rows.select("race_year").distinct().collect()]
+            self._merge_race_results(rows, seasons)
+            self._index_seasons(rows)
+        finally:
+            rows.unpersist()
+        return sorted(season for season in seasons if season is not None)
+
+    def _merge_race_results(self, rows: DataFrame, seasons: list[int | None]) -> None:
         index_path = self.path("presentation", RACE_SEASONS)
         indexed = tables.exists(self.spark, index_path)
         holding = None
@@ -230,9 +253,8 @@ class Warehouse:
             locate_keys=None if indexed else presentation.RACE_RESULTS_KEY,
             also_touch=holding,
             may_empty=True,
+            touched=seasons,
         )
-        self._index_seasons(rows)
-        return rows
 
     def _index_seasons(self, rows: DataFrame) -> None:
         """Add the (race, season) pairs of new race_results rows to the index.
@@ -248,22 +270,10 @@ class Warehouse:
         else:
             tables.write(fresh, index_path)
 
-    def touched_seasons(self, file_date: str) -> list[int]:
-        """Seasons of the race_results rows delivery ``file_date`` wrote (a short list of years)."""
-        rows = self.read("presentation", "race_results").filter((F.col("file_date") == file_date) & F.col("race_year").isNotNull())
-        return sorted(r.race_year for r in rows.select("race_year").distinct().collect())
-
-    def transform_standings(self, table: str, group: list[str], file_date: str, seasons: list[int] | None = None) -> None:
-        """Recompute the seasons delivery ``file_date`` touched and merge them.
-
-        ``seasons`` (the touched seasons, if already known) prunes the read of
-        race_results to those season partitions.
-        """
+    def transform_standings(self, table: str, group: list[str], seasons: list[int]) -> None:
+        """Recompute ``seasons`` from all their race_results rows and merge them; other seasons are not read."""
         race_results = self.read("presentation", "race_results")
-        if seasons is None:
-            affected = presentation.affected_rows(race_results, file_date)
-        else:
-            affected = race_results.filter(F.col("race_year").isin(seasons)) if seasons else race_results.limit(0)
+        affected = race_results.filter(F.col("race_year").isin(*seasons))
         fresh = presentation.standings_of(affected, group).withColumn("wins", F.col("wins").cast("long"))
         tables.merge_partitions(
             self.spark,
@@ -272,6 +282,7 @@ class Warehouse:
             "race_year",
             lambda target, src: changes.upsert_null_safe(target, src, ["race_year", *group]),
             self.staging,
+            touched=seasons,
         )
 
     def transform_scored(self, file_date: str, retract: bool = False) -> None:
@@ -321,13 +332,12 @@ class Warehouse:
         """Refresh the four presentation tables for a delivery; False when it is missing."""
         if not self.delivery_exists(file_date):
             return False
-        self.transform_race_results(file_date)
-        seasons = self.touched_seasons(file_date)
+        seasons = self.transform_race_results(file_date)
         # Both standings read race_results; scoring reads only processed tables.  They run side by side.
         with ThreadPoolExecutor(max_workers=3) as pool:
             jobs = [
-                pool.submit(self.transform_standings, "driver_standings", presentation.DRIVER_GROUP, file_date, seasons),
-                pool.submit(self.transform_standings, "constructor_standings", presentation.TEAM_GROUP, file_date, seasons),
+                pool.submit(self.transform_standings, "driver_standings", presentation.DRIVER_GROUP, seasons),
+                pool.submit(self.transform_standings, "constructor_standings", presentation.TEAM_GROUP, seasons),
                 pool.submit(self.transform_scored, file_date, retract),
             ]
             for job in jobs:

@@ -15,6 +15,7 @@ import os
 import uuid
 from collections.abc import Iterable
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -184,6 +185,7 @@ def merge_partitions(
     locate_keys: list[str] | None = None,
     also_touch: DataFrame | None = None,
     may_empty: bool = False,
+    touched: Iterable | None = None,
 ) -> None:
     """Merge ``source`` into the partitions it touches with ``merge(target_slice, source)``.
 
@@ -191,7 +193,8 @@ def merge_partitions(
     partitions already holding those keys are rewritten too (for tables whose
     partition column is not part of the key); ``also_touch`` adds partition
     values that the merge may change without a source row; ``may_empty`` says
-    the merge can remove rows (an upsert never empties a partition).
+    the merge can remove rows (an upsert never empties a partition);
+    ``touched`` names the source's partition values where they are known.
 
     Only touched partitions are rewritten, with dynamic partition overwrite:
     Spark writes them to its own staging folder and swaps them in when the job
@@ -203,23 +206,25 @@ def merge_partitions(
         write(source, path, [partition_col])
         return
     target = read(spark, path)
-    touched = source.select(partition_col)
+    looked_up = [source.select(partition_col)] if touched is None else []
     if locate_keys:
-        holding = target.join(source.select(*locate_keys), locate_keys, "left_semi").select(partition_col)
-        touched = touched.unionByName(holding)
+        looked_up.append(target.join(source.select(*locate_keys), locate_keys, "left_semi").select(partition_col))
     if also_touch is not None:
-        touched = touched.unionByName(also_touch.select(partition_col))
-    # Partition values of one merge: bounded by the partitions of the table.
-    touched = touched.distinct().withColumnRenamed(partition_col, "_touched")
-    in_touched = F.col(partition_col).eqNullSafe(F.col("_touched"))
-    target_slice = target.join(touched, in_touched, "left_semi")
+        looked_up.append(also_touch.select(partition_col))
+    values = set(touched or ())
+    if looked_up:
+        # bounded by the number of partitions, which are folders
+        values.update(row[0] for row in reduce(DataFrame.union, looked_up).distinct().collect())
+    # as literals, the values keep all other partitions from being read
+    in_touched = F.coalesce(F.col(partition_col).isin(*(values - {None})), F.lit(None in values))
+    target_slice = target.filter(in_touched)
     next_rows = merge(target_slice.select(*source.columns), source)
     next_rows = next_rows.select(*[c for c in next_rows.columns if c != partition_col], partition_col)
     if may_empty:
-        filled = next_rows.select(F.col(partition_col).alias("_touched")).distinct()
-        emptied = target_slice.select(partition_col).distinct().join(filled, in_touched, "left_anti")
+        filled = next_rows.select(F.col(partition_col).alias("_filled")).distinct()
+        emptied = target_slice.select(partition_col).distinct().join(filled, F.col(partition_col).eqNullSafe(F.col("_filled")), "left_anti")
         if emptied.limit(1).count():
-            untouched = target.join(touched, in_touched, "left_anti").select(*next_rows.columns)
+            untouched = target.filter(~in_touched).select(*next_rows.columns)
             rewrite(spark, untouched.unionByName(next_rows), path, staging_root, [partition_col])
             return
     (
