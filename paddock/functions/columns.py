@@ -64,3 +64,13 @@ def race_bucket(race_id: Column, width: int) -> Column:
 def format_batch_date(ts: Column) -> Column:
     """A timestamp as the ``yyyy-MM-dd`` name of its batch (session zone is UTC)."""
     return F.date_format(ts, DATE_FORMAT)
+
+
+#: A lap time: minutes, seconds from 00 to 59, thousandths.
+LAP_TIME_PATTERN = r"^([0-9]{1,9}):([0-5][0-9])\.([0-9]{3})$"
+
+
+def duration_ms(duration: Column) -> Column:
+    """A lap time ``m:ss.sss`` in milliseconds; NULL for any other text."""
+    part = lambda i: F.regexp_extract(duration, LAP_TIME_PATTERN, i).cast("long")
+    return F.when(duration.rlike(LAP_TIME_PATTERN), part(1) * 60_000 + part(2) * 1000 + part(3))
