@@ -9,10 +9,11 @@ a joint likelihood over their registers drops the hopeless ones; the rest is
 confirmed on the full shingle sets.
 
 Equal sets collapse to one class first.  Within a bucket every member is first
-compared with one hub, which links most large groups in linear work.  Members
-that stay outside the bucket's commonest component are then compared exactly
-with all others, in blocks of bounded size, so that no link is lost and no
-group is expanded into all its pairs.
+compared with one hub, which links most large groups in linear work and leaves
+nothing to compare in most small ones.  Members that stay outside the bucket's
+commonest component are then compared exactly with all others but the hubs, in
+blocks of bounded size, so that no link is lost and no group is expanded into
+all its pairs.
 
 Defined results: a null or empty text has no shingles and links with nothing; a
 text shorter than a shingle counts as one shingle; rows without a doc_id are
@@ -31,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm.components import components
-from paddock.llm.staging import staged, table
+from paddock.llm.staging import scratch, staged, table
 
 BANDS, BAND = 25, 5
 REGISTERS = BANDS * BAND
@@ -96,16 +97,15 @@ def _sketched(text: Column, size: int) -> Column:
 
 
 def _shingled(text: Column, size: int) -> Column:
-    """The full shingle set and its digest."""
+    """The full shingle set."""
 
-    def shingle(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def shingle(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         hashes = _WordHashes()
         for texts in batches:
-            sets = [shingle_set(text or "", size, hashes) for text in texts]
-            yield pd.DataFrame({"node": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets], "shingles": [s.view(np.int64) for s in sets]})
+            yield pd.Series([shingle_set(text or "", size, hashes).view(np.int64) for text in texts])
 
-    shingle.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
-    return F.pandas_udf(shingle, "node binary, shingles array<bigint>")(text)
+    shingle.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
+    return F.pandas_udf(shingle, "array<bigint>")(text)
 
 
 def likely(pairs: pd.DataFrame, similarity: float, slack: float = 10.0) -> np.ndarray:
@@ -195,12 +195,18 @@ def linked(docs: DataFrame, words: int = 5, percent: int = 80, hub_rounds: int =
     Also ``root``, which names the component, and ``text_hash``: they tell rows
     apart that share a doc_id.
     """
+    with scratch(docs.sparkSession):
+        return staged(_linked(docs, words, percent, hub_rounds), "near-copies", keep=True)
+
+
+def _linked(docs: DataFrame, words: int, percent: int, hub_rounds: int) -> DataFrame:
     sketched = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _sketched(docs["text"], words).alias("s"))
     rows = staged(sketched.select("doc_id", "text_hash", "s.*"), "sketches")
     classes = staged(
         rows.where("node IS NOT NULL AND doc_id IS NOT NULL")
         .groupBy("node")
-        .agg(F.min("doc_id").alias("first_id"), F.first("n").alias("n"), F.first("registers").alias("registers")),
+        .agg(F.min(F.struct("doc_id", "text_hash")).alias("first"), F.first("n").alias("n"), F.first("registers").alias("registers"))
+        .withColumn("first_id", F.col("first.doc_id")),
         "classes",
     )
     keys = [F.xxhash64(F.lit(i), F.slice("registers", i * BAND + 1, BAND)) for i in range(BANDS)]
@@ -212,9 +218,9 @@ def linked(docs: DataFrame, words: int = 5, percent: int = 80, hub_rounds: int =
     buckets = staged(buckets.join(crowded, "bucket"), "buckets")
 
     candidates = staged(buckets.select("node").distinct().join(classes, "node"), "candidates")
-    texts = docs.select("doc_id", "text").join(candidates.select(F.col("first_id").alias("doc_id"), F.col("node").alias("its_node")), "doc_id")
-    sets = texts.select("its_node", _shingled(F.col("text"), words).alias("s")).where("its_node = s.node").select("s.*")
-    sets = staged(sets.dropDuplicates(["node"]), "shingle-sets")
+    # only the texts that stand for a candidate class are shingled again
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").join(candidates.select("first.*", "node"), ["doc_id", "text_hash"])
+    sets = staged(texts.dropDuplicates(["node"]).select("node", _shingled(F.col("text"), words).alias("shingles")), "shingle-sets")
 
     links = None
     for turn in range(hub_rounds):
@@ -223,6 +229,8 @@ def linked(docs: DataFrame, words: int = 5, percent: int = 80, hub_rounds: int =
         hubs = mixed.where("root = main" if turn else "true").groupBy("bucket").agg(F.min_by(F.struct("node", "root"), order).alias("hub"))
         pairs = mixed.join(hubs, "bucket").where("root <> hub.root").select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b"))
         found = staged(confirmed(pairs.distinct(), candidates, sets, percent), "confirmed")
+        # a hub has met all members of its bucket
+        buckets = staged(buckets.join(hubs.select("bucket", "hub.node"), ["bucket", "node"], "left_anti"), "buckets")
         links = found if links is None else links.union(found)
     links = links.union(staged(_remaining(_mixed_buckets(buckets, links), sets, percent), "confirmed"))
 
@@ -295,7 +303,7 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     Rows that share a doc_id are judged by their own texts; of those in one
     component, one stays.  Rows without words or doc_id all stay.
     """
-    found = staged(linked(docs), "near-copies")
+    found = linked(docs)
     same = ["doc_id", "root"]
     first = found.where("kept AND doc_id IS NOT NULL AND root IS NOT NULL").groupBy(*same)
     shared = staged(first.agg(F.min("text_hash").alias("first"), F.count("*").alias("n")).where("n > 1"), "shared-ids")

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from paddock.config import work_dir
 from paddock.sinks.parquet_tables import remove_own
 
-#: Folders written in each open ``scratch`` block, innermost last.
+#: Folders written in each open ``scratch`` or ``step`` block, innermost last.
 _open: list[list[str]] = []
+#: Folders that the last ``step`` left for its result.
+_left: list[str] = []
 
 
 def staged(frame: DataFrame, name: str, keep: bool = False) -> DataFrame:
@@ -19,12 +21,13 @@ def staged(frame: DataFrame, name: str, keep: bool = False) -> DataFrame:
 
     The files survive lost executors, cut the lineage, and give the planner the
     true size of the table, so it broadcasts the table only when it is small.
-    Inside a ``scratch`` block they last until its end, with ``keep`` beyond it.
+    Inside a ``scratch`` block they last until its end; with ``keep`` they belong
+    to what surrounds the block.
     """
     spark = frame.sparkSession
     path = work_dir(spark, name)
-    if _open and not keep:
-        _open[-1].append(path)
+    if len(_open) > keep:
+        _open[-1 - keep].append(path)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
@@ -40,6 +43,22 @@ def scratch(spark: SparkSession) -> Iterator[None]:
             remove_own(spark, path)
 
 
+@contextmanager
+def step(spark: SparkSession) -> Iterator[None]:
+    """One step of a pipeline that writes each result before the next step starts.
+
+    The tables staged inside serve the step's result, which may not have been
+    computed yet, so they last until the next step.
+    """
+    while _left:
+        remove_own(spark, _left.pop())
+    _open.append([])
+    try:
+        yield
+    finally:
+        _left.extend(_open.pop())
+
+
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """One input table of a corpus folder."""
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
