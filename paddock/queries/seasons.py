@@ -6,9 +6,12 @@ Each function takes ``(spark, source_dir)`` (see ``paddock.queries.analyses``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paddock.plans import championship, laps
+from paddock.plans.presentation import DRIVER_GROUP, TEAM_GROUP
 from paddock.plans.replay import Replay
+from paddock.plans.standings_feed import standings_changes
 from paddock.queries import replay_sql
 
 
@@ -30,6 +33,30 @@ def lap_chart(spark: SparkSession, source_dir: str) -> DataFrame:
     return laps.lap_chart(replay.fact("lap_times"), replay.fact("pit_stops"))
 
 
+def overtakes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every overtake of every race, and whether it happened through a pit stop."""
+    replay = Replay(spark, source_dir)
+    stops = replay.fact("pit_stops")
+    return laps.overtakes(laps.lap_chart(replay.fact("lap_times"), stops), stops)
+
+
+def feed_contradictions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Race results that contradict the lap and qualifying feeds."""
+    replay = Replay(spark, source_dir)
+    chart = laps.lap_chart(replay.fact("lap_times"), replay.fact("pit_stops"))
+    return laps.feed_contradictions(replay.fact("results"), replay.fact("qualifying"), chart)
+
+
+def standings_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per delivery, the drivers and teams whose points, wins or rank in the standings are new or corrected."""
+    rows = Replay(spark, source_dir).race_result_rows()
+    drivers = standings_changes(rows, DRIVER_GROUP).withColumnRenamed("driver_name", "name").withColumn("standings", F.lit("driver"))
+    teams = standings_changes(rows, TEAM_GROUP).withColumnRenamed("team", "name").withColumn("standings", F.lit("constructor"))
+    teams = teams.withColumn("driver_nationality", F.lit(None).cast("string"))
+    values = [f"{age}_{name}" for name in ("points", "wins", "rank") for age in ("old", "new")]
+    return drivers.unionByName(teams).select("file_date", "standings", "race_year", "name", "driver_nationality", *values)
+
+
 # Expected-result SQL (DuckDB, over views named after the raw feeds).
 CALENDAR = """
 calendar AS (SELECT race_id, race_year, round FROM races_rows QUALIFY row_number() OVER (PARTITION BY race_id ORDER BY file_date DESC) = 1)"""
@@ -73,3 +100,50 @@ SELECT e.race_id, e.driver_id, e.lap, e.lap_ms, e.elapsed_ms,
        e.elapsed_ms - (SELECT min(o.elapsed_ms) FROM elapsed o WHERE o.race_id = e.race_id AND o.lap = e.lap) AS gap_ms,
        (SELECT CAST(sum(p.milliseconds) AS BIGINT) FROM pit_stops_final p WHERE p.race_id = e.race_id AND p.driver_id = e.driver_id AND p.lap = e.lap) AS pit_ms
 FROM elapsed e"""
+
+OVERTAKES_SQL = "WITH " + LAP_CHART + """,
+pairs AS (
+    SELECT a.race_id, a.lap, a.driver_id, b.driver_id AS passed_driver_id, sign(b.elapsed_ms - a.elapsed_ms) AS ahead
+    FROM elapsed a JOIN elapsed b ON b.race_id = a.race_id AND b.lap = a.lap AND b.driver_id <> a.driver_id WHERE a.elapsed_ms <> b.elapsed_ms
+),
+ordered AS (SELECT *, lag(ahead) OVER (PARTITION BY race_id, driver_id, passed_driver_id ORDER BY lap) AS was_ahead FROM pairs)
+SELECT race_id, lap, driver_id, passed_driver_id,
+       EXISTS (SELECT 1 FROM pit_stops_final p WHERE p.race_id = o.race_id AND p.driver_id = o.passed_driver_id AND p.lap IN (o.lap, o.lap - 1)) AS in_pits
+FROM ordered o WHERE ahead = 1 AND was_ahead = -1"""
+FEED_CONTRADICTIONS_SQL = "WITH " + replay_sql.DELIVERY_ROWS + "," + replay_sql.RESULTS + "," + replay_sql.QUALIFYING + "," + LAP_CHART + """,
+finished AS (SELECT * FROM results_final QUALIFY row_number() OVER (PARTITION BY race_id, driver_id ORDER BY file_date DESC, result_id) = 1),
+qualified AS (SELECT * FROM qualifying_final QUALIFY row_number() OVER (PARTITION BY race_id, driver_id ORDER BY file_date DESC, qualifying_id) = 1),
+compared AS (
+    SELECT race_id, driver_id, 'laps' AS check_name, laps AS stated, max(lap) AS found FROM finished JOIN elapsed USING (race_id, driver_id) GROUP BY ALL
+    UNION ALL SELECT f.race_id, f.driver_id, 'race_time', f.milliseconds, e.elapsed_ms
+    FROM finished f JOIN elapsed e ON e.race_id = f.race_id AND e.driver_id = f.driver_id AND e.lap = f.laps
+    UNION ALL SELECT race_id, driver_id, 'fastest_lap', CASE WHEN regexp_full_match(fastest_lap_time, '[0-9]+:[0-5][0-9]\\.[0-9]{3}')
+           THEN CAST(split_part(fastest_lap_time, ':', 1) AS BIGINT) * 60000 + CAST(replace(split_part(fastest_lap_time, ':', 2), '.', '') AS BIGINT) END, min(lap_ms)
+    FROM finished JOIN elapsed USING (race_id, driver_id) GROUP BY race_id, driver_id, fastest_lap_time
+    UNION ALL SELECT f.race_id, f.driver_id, 'constructor', f.constructor_id, q.constructor_id FROM finished f JOIN qualified q USING (race_id, driver_id)
+    UNION ALL SELECT f.race_id, f.driver_id, 'car_number', f.number, q.number FROM finished f JOIN qualified q USING (race_id, driver_id)
+)
+SELECT race_id, driver_id, check_name, CAST(stated AS BIGINT) AS stated, CAST(found AS BIGINT) AS found FROM compared WHERE stated <> found"""
+
+
+def _changes_sql(standings: str, template: str, name: str, nationality: str) -> str:
+    group = name if standings == "constructor" else f"{name}, {nationality}"
+    return f"""
+SELECT * FROM (
+    WITH {template},
+    compared AS (
+        SELECT t AS file_date, '{standings}' AS standings, race_year, {name} AS name, {nationality} AS driver_nationality,
+               lag(total_points) OVER w AS old_points, total_points AS new_points, lag(wins) OVER w AS old_wins, wins AS new_wins,
+               lag(rank) OVER w AS old_rank, rank AS new_rank
+        FROM season_ranked WINDOW w AS (PARTITION BY race_year, {group} ORDER BY t)
+    )
+    SELECT * FROM compared WHERE old_rank IS NULL OR old_points <> new_points OR old_wins <> new_wins OR old_rank <> new_rank
+)"""
+
+
+STANDINGS_CHANGE_FEED_SQL = "UNION ALL".join(
+    [
+        _changes_sql("driver", replay_sql.DRIVER_STANDINGS, "driver_name", "driver_nationality"),
+        _changes_sql("constructor", replay_sql.CONSTRUCTOR_STANDINGS, "team", "NULL"),
+    ]
+)
