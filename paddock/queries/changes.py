@@ -94,3 +94,13 @@ FROM results_final"""
 
 DELETE_WHERE_SQL = "WITH " + replay_sql.DELIVERY_ROWS + "," + replay_sql.RESULTS + """
 SELECT result_id, race_id, driver_id, position, points FROM results_final WHERE NOT coalesce(position > 10, FALSE)"""
+
+
+PARTITION_OVERWRITE_SQL = "WITH " + replay_sql.RACE_RESULTS + """,
+incoming AS (SELECT * FROM race_result_rows WHERE file_date = '2021-03-28'),
+stored AS (
+    SELECT * FROM race_result_rows WHERE file_date < '2021-03-28'
+    QUALIFY row_number() OVER (PARTITION BY race_id, driver_id ORDER BY file_date DESC) = 1
+)
+SELECT * FROM incoming
+UNION ALL SELECT * FROM stored s WHERE NOT EXISTS (SELECT 1 FROM incoming i WHERE i.race_year IS NOT DISTINCT FROM s.race_year)"""
