@@ -71,3 +71,29 @@ def test_a_resumed_run_takes_over_its_own_lock(spark, tmp_path):
 def test_a_date_without_a_delivery_touches_no_season(spark, tiny):
     assert presentation.affected_seasons(spark, tiny, "2021-03-25").count() == 0
     assert presentation.affected_seasons(spark, tiny, "2021-03-21").count() > 0
+
+
+def test_a_late_row_rewrites_only_its_bucket(spark, tmp_path):
+    """The lap times are made up for the test."""
+    spec = feeds.BY_NAME["lap_times"]
+    warehouse = Warehouse(spark, f"{tmp_path}/wh", source_dir=str(tmp_path), bucket_width=1)
+    stream = StreamUpsert(warehouse, spec, f"{tmp_path}/landing", f"{tmp_path}/state")
+
+    def arrive(*rows):
+        """Drains (delivery, race, lap, milliseconds) rows; returns what the table then holds, and its files per race."""
+        laps = [(race, 1, "1", lap, None, None, ms, date) for date, race, lap, ms in rows]
+        spark.createDataFrame(laps, stream.schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/landing")
+        held = sorted((r.file_date, r.race_id, r.lap, r.milliseconds) for r in stream.run().collect())
+        folder = warehouse.path("processed", "lap_times")
+        return held, {d: sorted(os.listdir(f"{folder}/{d}")) for d in os.listdir(folder) if d.startswith("race_bucket")}
+
+    first, second = "2021-03-21", "2021-03-28"
+    _, before = arrive((first, 1, 1, 10), (first, 2, 1, 20), (first, 3, 1, 30), (second, 3, 1, 31), (second, 4, 1, 40))
+    held, after = arrive((second, 2, 1, 22))
+    assert held == [(first, 1, 1, 10), (second, 2, 1, 22), (second, 3, 1, 31), (second, 4, 1, 40)]
+    assert {d for d in after if after[d] != before[d]} == {"race_bucket=2"}
+    # different rows for one key: the whole second delivery goes, with all it had changed
+    held, _ = arrive((second, 4, 1, 41))
+    assert held == [(first, 1, 1, 10), (first, 2, 1, 20), (first, 3, 1, 30)]
+    held, _ = arrive((second, 1, 1, 11), (first, 5, 1, 50))
+    assert held == [(first, 1, 1, 10), (first, 2, 1, 20), (first, 3, 1, 30), (first, 5, 1, 50)]
