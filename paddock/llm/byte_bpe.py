@@ -21,6 +21,7 @@ from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ from paddock.llm.staging import table
 
 #: How the vocabulary's rank files expect a text to be split.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_WORDS = 300_000
+CACHED_WORDS = 800_000
 DOCUMENTS = 500
 
 
@@ -120,22 +121,36 @@ class MergeReplay:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
+#: What this Python worker has learned, by the digest of the ranks.
+_learned: dict[str, tuple[MergeReplay, dict[str, bytes]]] = {}
+
+
+def learned(digest: str, ranks: Broadcast) -> tuple[MergeReplay, dict[str, bytes]]:
+    """The worker's merge tables and the ids of words it met, kept from task to task."""
+    if digest not in _learned:
+        _learned.clear()
+        _learned[digest] = MergeReplay(ranks.value), {}
+    return _learned[digest]
+
+
 def encoded(docs: DataFrame, ranks_file: str, digests_only: bool = False) -> DataFrame:
     """Doc_id, n_tokens and ids (little-endian, 32 bits each) with the decoded text, or SHA-256 digests of both."""
+    with open(ranks_file, "rb") as file:
+        digest = hashlib.sha256(file.read()).hexdigest()
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_file))
     shown = (lambda data: hashlib.sha256(data).hexdigest()) if digests_only else bytes
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import regex
 
-        replay, split = MergeReplay(ranks.value), regex.compile(PATTERN).findall
-        known: dict[str, bytes] = {}
+        split = regex.compile(PATTERN).findall
+        replay, known = learned(digest, ranks)
         for batch in batches:
             for first in range(0, len(batch), DOCUMENTS):
                 part, rows = batch.iloc[first : first + DOCUMENTS], []
                 words = [split(text or "") for text in part["text"]]
                 if len(known) > CACHED_WORDS:
-                    known = {}
+                    known.clear()
                 new = list(set().union(*words) - known.keys())
                 for word, ids in zip(new, replay.encode([w.encode() for w in new])):
                     known[word] = array("I", ids).tobytes()
