@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.plans import championship, laps
+from paddock.plans import championship, laps, strength
 from paddock.plans.presentation import DRIVER_GROUP, TEAM_GROUP
 from paddock.plans.replay import Replay
 from paddock.plans.standings_feed import standings_changes
@@ -57,6 +57,18 @@ def standings_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     return drivers.unionByName(teams).select("file_date", "standings", "race_year", "name", "driver_nationality", *values)
 
 
+def driver_car_strength(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What drivers and each season's cars are worth apart from each other."""
+    replay = Replay(spark, source_dir)
+    return strength.driver_car_strength(replay.fact("results"), replay.dimension_rows("races"))
+
+
+def win_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every starter's chance of winning each race, learned from earlier years."""
+    replay = Replay(spark, source_dir)
+    return strength.win_forecast(replay.fact("results"), replay.dimension_rows("races"))
+
+
 # Expected-result SQL (DuckDB, over views named after the raw feeds).
 CALENDAR = """
 calendar AS (SELECT race_id, race_year, round FROM races_rows QUALIFY row_number() OVER (PARTITION BY race_id ORDER BY file_date DESC) = 1)"""
