@@ -19,6 +19,7 @@ from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -32,6 +33,9 @@ END_TOKEN = 1
 CACHED_WORDS = 800_000
 #: A token that stands between words tokenised in one go; no ordinary text gives its id.
 BETWEEN = "<|endoftext|>"
+#: Byte-level vocabularies write every byte as a letter: printable ones as themselves, the others from U+0100 on.
+PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_LETTERS = {byte: 0x100 + i for i, byte in enumerate(b for b in range(256) if b not in PRINTABLE)}
 GROUP = 50_000
 PIECES = "piece int, start long, length long, ids_crc32 long"
 
@@ -45,17 +49,30 @@ class Vocabulary:
 
         self.tokenizer, self.plain = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
         self.plain.encode_special_tokens = True
-        self.words, self.stems = {"": b""}, {"": b""}
+        self.forget()
 
-    def learn(self, texts: list[list[str]]) -> dict[str, bytes]:
-        """The ids of at least all words of ``texts``."""
+    def forget(self) -> None:
+        self.words: dict[str, bytes | bytearray] = defaultdict(bytearray, {"": b""})
+        self.stems = {"": b""}
+
+    def ids(self, texts: list[list[str]]) -> list[bytes]:
+        """The ids of every text, given as its words.
+
+        Looking up a new word leaves an empty buffer, which is filled before the
+        texts are put together.
+        """
         if len(self.words) > CACHED_WORDS:
-            self.words, self.stems = {"": b""}, {"": b""}
-        new = list(set().union(*texts) - self.words.keys())
+            self.forget()
+        words, stems, known = self.words, self.stems, len(self.words)
+        found = [list(map(words.__getitem__, text)) for text in texts]
+        new = list(islice(reversed(words), len(words) - known))
         parts = [stem(word) for word in new]
-        self.stems.update(word_ids(list(set().union(*parts) - self.stems.keys()), self.tokenizer, self.plain))
-        self.words.update((word, self.stems[a] + self.stems[b]) for word, (a, b) in zip(new, parts))
-        return self.words
+        stems.update(word_ids(list({part for pair in parts for part in pair if part not in stems}), self.tokenizer, self.plain))
+        for word, (letters, punctuation) in zip(new, parts):
+            ids = stems[letters] + stems[punctuation]
+            words[word] += ids
+            words[word] = ids
+        return list(map(b"".join, found))
 
 
 @lru_cache(1)
@@ -65,13 +82,33 @@ def vocabulary(definition: str) -> Vocabulary:
 
 
 def word_ids(words: list[str], tokenizer, plain) -> Iterator[tuple[str, bytes]]:
-    """Each word with its ids.  ``tokenizer`` knows special tokens; ``plain`` reads them as ordinary text."""
-    simple = [word for word in words if "<|" not in word]
-    for word in set(words).difference(simple):
+    """Each word with its ids.  ``tokenizer`` knows special tokens; ``plain`` reads them as ordinary text.
+
+    Words of letters only are never split before the merges, so they go straight to these.
+    """
+    def merged(form: str) -> bytes:
+        return array("I", [token.id for token in tokenizer.model.tokenize(form)]).tobytes()
+
+    rest, accented = [], []
+    for word in words:
+        if not word.isalpha():
+            rest.append(word)
+        elif word.isascii():
+            yield word, merged(word.lower())
+        else:
+            accented.append(word)
+    normal = tokenizer.normalizer.normalize_str(" ".join(accented)).split(" ") if accented else []
+    for word, form in zip(accented, normal, strict=True):
+        if form.isalpha():
+            yield word, merged(form.encode().decode("latin-1").translate(BYTE_LETTERS))
+        else:
+            rest.append(word)
+    simple = [word for word in rest if "<|" not in word]
+    for word in set(rest).difference(simple):
         yield word, array("I", plain.encode(word, add_special_tokens=False).ids).tobytes()
     for first in range(0, len(simple), 1000):
         part = simple[first : first + 1000]
-        ids = np.array(tokenizer.encode(BETWEEN.join(part) + BETWEEN, add_special_tokens=False).ids, "<u4")
+        ids = np.array(tokenizer.encode_batch_fast([BETWEEN.join(part) + BETWEEN], add_special_tokens=False)[0].ids, "<u4")
         ends, data = np.flatnonzero(ids == tokenizer.token_to_id(BETWEEN)).tolist(), ids.tobytes()
         for word, start, end in zip(part, [-1, *ends], ends, strict=False):
             yield word, data[4 * start + 4 : 4 * end]
@@ -104,9 +141,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
             for first in range(0, len(batch), 200):
                 part, rows = batch.iloc[first : first + 200], []
                 words = [(text or "").replace("\n", " ").split(" ") for text in part["text"]]
-                known = learned.learn(words)
-                for doc_id, text in zip(part["doc_id"], words):
-                    ids = b"".join(map(known.__getitem__, text)) + end
+                for doc_id, ids in zip(part["doc_id"], learned.ids(words)):
+                    ids += end
                     for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                         own = ids[at : at + 4 * capacity]
                         rows.append((doc_id, piece, at // 4, len(own) // 4, zlib.crc32(own), own)[: 5 + with_ids])

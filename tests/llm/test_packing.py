@@ -66,3 +66,13 @@ def test_bounds_never_exceed_the_best_packing():
         items = sorted((rng.randint(1, 12) for _ in range(rng.randint(1, 7))), reverse=True)
         best = fewest(tuple(items))
         assert packing.lower_bound(np.array(items), 12) <= best <= len(packing.best_fit(np.array(items), 12)[2])
+
+
+def test_words_of_letters_have_the_ids_of_the_tokenizer():
+    letters = [letter for code in (*range(0x3400), *range(0x3400, 0x20000, 41)) if not 0xD800 <= code < 0xE000 and (letter := chr(code)).isalpha()]
+    words = [*letters, *(f"a{letter}b" for letter in letters), "ΟΔΟΣ", "ﬁn"]
+    with open(FILE, encoding="utf-8") as file:
+        learned = packing.Vocabulary(file.read())
+    whole = Tokenizer.from_file(FILE)
+    for word, ids in zip(words, learned.ids([[word] for word in words]), strict=True):
+        assert np.frombuffer(ids, np.uint32).tolist() == whole.encode(word, add_special_tokens=False).ids, word
