@@ -197,7 +197,7 @@ def judged(
     The measures are computed once and staged; the thresholds, one row per
     (language, source), are joined back by those keys.
     """
-    frame = _with_ratios(staged(measured(docs, carry), "quality-measures"))
+    frame = _with_ratios(staged(measured(docs, carry), "quality-measures", compression="zstd"))
     limits = staged(thresholds(frame, fences, least_rows, sketch_size), "quality-thresholds")
     within = F.lit(True)
     for f in fences:

@@ -16,19 +16,20 @@ _open: list[list[str]] = []
 _left: list[str] = []
 
 
-def staged(frame: DataFrame, name: str, keep: bool = False) -> DataFrame:
+def staged(frame: DataFrame, name: str, keep: bool = False, compression: str = "snappy") -> DataFrame:
     """Write ``frame`` as Parquet under the session's shared checkpoint folder and read it back.
 
     The files survive lost executors, cut the lineage, and give the planner the
     true size of the table, so it broadcasts the table only when it is small.
     Inside a ``scratch`` block they last until its end; with ``keep`` they belong
-    to what surrounds the block.
+    to what surrounds the block.  Tables that hold texts are best written with
+    ``compression="zstd"``.
     """
     spark = frame.sparkSession
     path = work_dir(spark, name)
     if len(_open) > keep:
         _open[-1 - keep].append(path)
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=compression)
     return spark.read.schema(frame.schema).parquet(path)
 
 
